@@ -47,8 +47,10 @@ def qbucket(rank: Column | str, n: Column | str, k: int) -> Column:
 
 def qbucket_threshold(n: int, k: int, bucket: int) -> int:
     """Smallest rank whose ``qbucket`` is at least ``bucket`` (Python ints)."""
+    if bucket <= 1:
+        return 1
     if n <= 1:
-        return 1 if bucket <= 1 else n + 1
+        return n + 1
     # qbucket >= b  <=>  (r-1)k + n - 2 >= b(n-1)  <=>  r >= ceil((b(n-1) - n + 2) / k) + 1
     need = bucket * (n - 1) - n + 2
     return max(1, -(-need // k) + 1)

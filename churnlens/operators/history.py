@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import expressions as X
-from . import rfm
+from . import ranking, rfm
 
 HISTORY_COLUMNS = [
     "snapshot_date",
@@ -81,6 +81,7 @@ def monthly_segment_history(
         money.cast("double").alias("monetary"),
         money.alias("_money_exact"),
     )
+    metrics = ranking.checkpoint(metrics)
     scored = rfm.frequency_monetary_scores(rfm.recency_scores(metrics, ["snapshot_date"]), ["snapshot_date"])
     scored = scored.withColumn("RFM_total", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int"))
     scored = scored.withColumn("segment", X.segment_expr(rules=cfg.segment_rules))

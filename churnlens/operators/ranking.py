@@ -98,6 +98,11 @@ def with_positions(
     return out.drop("__rk_part", "__rk_pos", "__rk_before", "__rk_first")
 
 
+# Histograms up to this many rows get their running totals from one window
+# per group; larger ones take the range-partitioned path.
+SMALL_HISTOGRAM_ROWS = 100_000
+
+
 def with_prefix_sums(
     df: DataFrame,
     order_by: list,
@@ -110,12 +115,26 @@ def with_prefix_sums(
     rows strictly earlier in the order ``order_by`` within the group.
 
     Meant for histogram-sized inputs (one row per distinct value); rows must
-    be unique on ``group_by + order_by``.
+    be unique on ``group_by + order_by``. The input is checkpointed and
+    counted: up to ``SMALL_HISTOGRAM_ROWS`` rows a plain running window does
+    the work, beyond that the rows are range-partitioned and each partition
+    adds the totals of the partitions before it.
     """
     spark = df.sparkSession
     group_by = list(group_by)
-    parts = num_partitions or max(shuffle_partitions(spark), 1)
     keys = _order_cols(group_by) + _order_cols(order_by)
+    df = _checkpoint(df)
+    if df.count() <= SMALL_HISTOGRAM_ROWS:
+        w = (
+            Window.partitionBy(*[F.col(g) for g in group_by] or [F.lit(0)])
+            .orderBy(*_order_cols(order_by))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        out = df
+        for wc in weights:
+            out = out.withColumn(wc + suffix, F.coalesce(F.sum(wc).over(w), F.lit(0)))
+        return out
+    parts = num_partitions or max(shuffle_partitions(spark), 1)
     tagged = _checkpoint(
         df.repartitionByRange(parts, *keys).withColumn("__rk_part", F.spark_partition_id())
     )

@@ -106,8 +106,17 @@ def add_codes(scored: DataFrame, rules=C.SEGMENT_RULES) -> DataFrame:
 def rfm_segments(
     purchases: DataFrame, snapshot=C.DEFAULT.snapshot_date, rules=C.SEGMENT_RULES
 ) -> DataFrame:
-    """The segmentation job: raw purchases to scored, named RFM segments."""
-    metrics = rfm_metrics(valid_purchases(purchases), snapshot)
+    """The segmentation job: raw purchases to scored, named RFM segments.
+
+    The per-customer metrics are checkpointed once, so the three rank passes
+    read one customer-sized table instead of re-aggregating the purchases.
+    """
+    metrics = ranking.checkpoint(rfm_metrics(valid_purchases(purchases), snapshot))
+    return score_segments(metrics, rules)
+
+
+def score_segments(metrics: DataFrame, rules=C.SEGMENT_RULES) -> DataFrame:
+    """Scores, code, total and segment for per-customer metrics."""
     scored = frequency_monetary_scores(recency_scores(metrics))
     return add_codes(scored, rules).select(*RFM_SEGMENT_COLUMNS)
 

@@ -19,7 +19,7 @@ from ..operators import history as HS
 from ..operators import ingest as IN
 from ..operators import models as MD
 from ..operators import reports as RP
-from ..operators import rfm
+from ..operators import ranking, rfm
 from ..operators import sampling as SP
 from . import training as TR
 from ..sources import io
@@ -48,7 +48,7 @@ def rfm_metrics(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.D
 def recency_scores(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Recency score per purchaser (equal recency, equal score)."""
     valid = rfm.valid_purchases(io.read_purchases(spark, data_dir))
-    metrics = rfm.rfm_metrics(valid, cfg.snapshot_date)
+    metrics = ranking.checkpoint(rfm.rfm_metrics(valid, cfg.snapshot_date))
     return rfm.recency_scores(metrics).select("customer_id", "recency_days", "R_score")
 
 
@@ -57,7 +57,7 @@ def frequency_monetary_scores(
 ) -> DataFrame:
     """Frequency and spend scores per purchaser (unique ranks)."""
     valid = rfm.valid_purchases(io.read_purchases(spark, data_dir))
-    metrics = rfm.rfm_metrics(valid, cfg.snapshot_date)
+    metrics = ranking.checkpoint(rfm.rfm_metrics(valid, cfg.snapshot_date))
     return rfm.frequency_monetary_scores(metrics).select(
         "customer_id", "frequency", "monetary", "F_score", "M_score"
     )
@@ -278,7 +278,7 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, cfg: C.RetentionConf
 def approx_rfm_scores(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """RFM scores from approximate quantile edges (bounded rank error)."""
     valid = rfm.valid_purchases(io.read_purchases(spark, data_dir))
-    metrics = rfm.rfm_metrics(valid, cfg.snapshot_date)
+    metrics = ranking.checkpoint(rfm.rfm_metrics(valid, cfg.snapshot_date))
     return AP.approx_rfm_scores(metrics, cfg)
 
 

@@ -59,9 +59,10 @@ def run(
 
     # Segmentation over the clean purchases (one row per transaction already).
     clean = spark.read.parquet(f"{stage}/purchases_clean")
-    metrics = rfm.rfm_metrics(clean.select("transaction_id", "customer_id", "transaction_date", "amount"), cfg.snapshot_date)
-    segments = rfm.add_codes(rfm.frequency_monetary_scores(rfm.recency_scores(metrics)), cfg.segment_rules)
-    segments = io.write_and_reload(spark, segments.select(*rfm.RFM_SEGMENT_COLUMNS), f"{stage}/rfm_segments")
+    valid = clean.select("transaction_id", "customer_id", "transaction_date", "amount")
+    metrics = io.write_and_reload(spark, rfm.rfm_metrics(valid, cfg.snapshot_date), f"{stage}/rfm_metrics")
+    segments = rfm.score_segments(metrics, cfg.segment_rules)
+    segments = io.write_and_reload(spark, segments, f"{stage}/rfm_segments")
 
     features = FT.churn_features(profiles_now, segments, engagement_now, cfg).select(*FT.FEATURE_COLUMNS)
     features = io.write_and_reload(spark, features, f"{stage}/churn_features")

@@ -46,10 +46,9 @@ def read_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CSV_OPTIONS = {
     "header": "true",
-    # Distinguish a null from an empty string: nulls are written as nothing,
-    # empty strings as "".
-    "nullValue": None,
-    "emptyValue": '""',
+    # Nulls are written as \N and empty strings as "", so the two stay apart
+    # on the way back (with Spark's default both would read back as null).
+    "nullValue": "\\N",
     "quoteAll": "false",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
