@@ -214,32 +214,40 @@ def class_weights(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C
 _TRAINED: dict = {}
 
 
-def _candidates(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig, models: tuple):
-    key = (data_dir, cfg, models)
+def _candidates(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig):
+    """Both candidate models for this input, trained once per application."""
+    key = ("candidates", data_dir, cfg)
     if key not in _TRAINED:
-        feats = features(spark, data_dir, cfg)
-        split, weights, vocab, fitted = TR.train_candidates(spark, feats, cfg, models)
-        _TRAINED[key] = (feats, split, fitted)
+        # A copy of the features that no other job rewrites while the
+        # trained models are in use.
+        feats = io.write_and_reload(
+            spark, features(spark, data_dir, cfg), _out(spark, "model_input_features", data_dir, cfg)
+        )
+        _TRAINED[key] = (feats, TR.train_candidates(spark, feats, cfg))
     return _TRAINED[key]
 
 
+def _held_out(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig, model: str) -> DataFrame:
+    feats, (split, _, _, fitted) = _candidates(spark, data_dir, cfg)
+    return TR.held_out_scores(feats, split, {model: fitted[model]}).drop("model")
+
+
 def train_decision_tree(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Held-out predictions of the decision tree."""
-    feats, split, fitted = _candidates(spark, data_dir, cfg, (C.MODEL_TREE,))
-    return TR.held_out_scores(feats, split, fitted).drop("model")
+    return _held_out(spark, data_dir, cfg, C.MODEL_TREE)
 
 
 def train_boosted_trees(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Held-out predictions of the gradient-boosted trees."""
-    feats, split, fitted = _candidates(spark, data_dir, cfg, (C.MODEL_BOOSTED,))
-    return TR.held_out_scores(feats, split, fitted).drop("model")
+    return _held_out(spark, data_dir, cfg, C.MODEL_BOOSTED)
 
 
 def _training(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig) -> TR.TrainingResult:
     key = ("result", data_dir, cfg)
     if key not in _TRAINED:
-        feats = features(spark, data_dir, cfg)
-        _TRAINED[key] = TR.train_and_score(spark, feats, _out(spark, "churn_model_run", data_dir, cfg), cfg)
+        feats, candidates = _candidates(spark, data_dir, cfg)
+        out = _out(spark, "churn_model_run", data_dir, cfg)
+        _TRAINED[key] = TR.train_and_score(spark, feats, out, cfg, candidates)
     return _TRAINED[key]
 
 

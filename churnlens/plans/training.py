@@ -87,8 +87,11 @@ def train_and_score(
     features: DataFrame,
     out_dir: str | None = None,
     cfg: C.RetentionConfig = C.DEFAULT,
+    candidates: tuple | None = None,
 ) -> TrainingResult:
-    split, weights, vocab, fitted = train_candidates(spark, features, cfg)
+    """Train (or take the already ``candidates`` = (split, weights, vocab,
+    fitted) for ``features``), select, score and optionally write outputs."""
+    split, weights, vocab, fitted = candidates or train_candidates(spark, features, cfg)
     test_scores = held_out_scores(features, split, fitted).checkpoint(eager=True)
     metrics = EV.model_metrics(test_scores, "churned", "churn_probability", "model")
     metrics = EV.with_winner_flag(metrics).checkpoint(eager=True)
