@@ -10,8 +10,9 @@ current:
   on ``transaction_id`` and keeps per-customer recency, frequency and spend
   in a stateful aggregation (partial aggregation runs before the shuffle, so
   the reseller account does not load one task).
-* :func:`start_ingest_lag` records per load day the rows, late rows and the
-  first deliveries of transactions.
+* :func:`start_ingest_lag` records per load day the rows and late rows, and
+  per transaction its earliest load in each batch; the report takes the
+  earliest over all batches, so file order does not matter.
 
 State and progress live in the checkpoint folder, so a restarted query
 resumes where it stopped. Each micro-batch's output is written to its own
@@ -23,7 +24,7 @@ the batches into a plain table at any time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -134,7 +135,7 @@ def rfm_metrics_table(spark: SparkSession, out_dir: str, cfg: C.RetentionConfig
 
 
 def _lag_batch(spark: SparkSession, out_dir: str):
-    """foreachBatch body: per-day row counts and first deliveries of this batch."""
+    """foreachBatch body: per-day row counts and each transaction's earliest load in this batch."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("load_date", X.utc_date("ingested_at"))
@@ -144,14 +145,7 @@ def _lag_batch(spark: SparkSession, out_dir: str):
         )
         _write_batch(daily, f"{out_dir}/lag_daily", batch_id)
         firsts = rows.groupBy("transaction_id").agg(F.min("ingested_at").alias("first_ingested_at"))
-        seen_path = f"{out_dir}/lag_first_delivery"
-        try:
-            seen = spark.read.parquet(seen_path).where(F.col("batch_id") < batch_id).select("transaction_id")
-            firsts = firsts.join(seen, "transaction_id", "left_anti")
-        except Exception as err:  # the table does not exist before the first batch
-            if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
-                raise
-        _write_batch(firsts, seen_path, batch_id)
+        _write_batch(firsts, f"{out_dir}/lag_first_delivery", batch_id)
 
     return run
 
@@ -170,8 +164,12 @@ def ingest_lag_table(spark: SparkSession, out_dir: str) -> DataFrame:
     daily = spark.read.parquet(f"{out_dir}/lag_daily").groupBy("load_date").agg(
         F.sum("rows").cast("long").alias("rows"), F.sum("late_rows").cast("long").alias("late_rows")
     )
+    # Earliest load per transaction over all batches, so the count does not
+    # depend on the order in which load files were processed.
     first = (
         spark.read.parquet(f"{out_dir}/lag_first_delivery")
+        .groupBy("transaction_id")
+        .agg(F.min("first_ingested_at").alias("first_ingested_at"))
         .groupBy(X.utc_date("first_ingested_at").alias("load_date"))
         .agg(F.count(F.lit(1)).cast("long").alias("new_transactions"))
     )
