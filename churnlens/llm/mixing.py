@@ -107,6 +107,7 @@ class _Place:
 
     repeats: int
     missing: int
+    slack: int  # words that may stay missing rather than repeat a document for them
     low: int = 0
     bits: int = 0  # leading bits of ``low`` that are settled
 
@@ -138,23 +139,27 @@ def _narrow(sized: DataFrame, places: dict[str, _Place], counts: dict[str, int])
 
 
 def _place_table(spark: SparkSession, places: dict[str, _Place]) -> DataFrame:
-    rows = [(p, x.repeats, x.missing, x.low, x.high, x.bits) for p, x in places.items()]
-    return spark.createDataFrame(rows, "pattern string, repeats long, missing long, low long, high long, bits long")
+    rows = [(p, x.repeats, x.missing, x.slack, x.low, x.high, x.bits) for p, x in places.items()]
+    return spark.createDataFrame(rows, "pattern string, repeats long, missing long, slack long, low long, high long, bits long")
 
 
 def _first_fit(docs: pd.DataFrame) -> pd.DataFrame:
-    """Take each document, in hash order, that still fits; then one more if that
-    comes closer to the words wanted."""
+    """Take each document, in hash order, that still fits, and again if much is
+    still missing; then one more if that comes closer to the words wanted."""
     docs = docs.sort_values(["place", "doc_id", "size"], ignore_index=True)
-    missing, extra = int(docs["missing"].iloc[0]), [0] * len(docs)
-    for i, size in enumerate(docs["size"]):
-        if 0 < size <= missing:
-            missing -= size
-            extra[i] = 1
-    rest = [(size, i) for i, size in enumerate(docs["size"]) if size and not extra[i]]
-    if rest and min(rest)[0] - missing < missing:
-        extra[min(rest)[1]] = 1
-    return docs.assign(repeats=docs["repeats"] + extra)
+    missing, slack = int(docs["missing"].iloc[0]), int(docs["slack"].iloc[0])
+    repeats, sizes = docs["repeats"].tolist(), docs["size"].tolist()
+    for _ in range(MAX_REPEATS - repeats[0]):
+        for i, size in enumerate(sizes):
+            if 0 < size <= missing:
+                missing -= size
+                repeats[i] += 1
+        if missing <= slack:
+            break
+    rest = [(size, i) for i, size in enumerate(sizes) if size and repeats[i] < MAX_REPEATS]
+    if rest and abs(min(rest)[0] - missing) < missing:
+        repeats[min(rest)[1]] += 1
+    return docs.assign(repeats=repeats)
 
 
 def mixed(sized: DataFrame, targets) -> DataFrame:
@@ -175,7 +180,7 @@ def mixed(sized: DataFrame, targets) -> DataFrame:
         for s in members[p]:
             sizes[s] = sizes.get(s, 0) + size
     given = route(words, members, {s: round(t) for s, t in targets(sizes).items()})
-    places = {p: _Place(*divmod(given[p], words[p]) if words[p] else (0, 0)) for p in words}
+    places = {p: _Place(*(divmod(given[p], words[p]) if words[p] else (0, 0)), given[p] // 500) for p in words}
     _narrow(placed, places, {r["pattern"]: r["docs"] for r in sums})
     told = placed.join(F.broadcast(_place_table(sized.sparkSession, places)), "pattern")
     fine = "missing > 0 and place >= low and place < high"

@@ -115,6 +115,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], target: np.ndarray, seed: int
         np.zeros(size, np.float32), rng.normal(0, 0.05, (size, RANK)).astype(np.float32), 0.0
     )
     if not len(rows):
+        model.factors[:] = 0
         return model
     share = np.clip(target.mean(), 0.01, 0.99)
     model.bias = float(np.log(share / (1 - share)))
