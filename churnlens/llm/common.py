@@ -3,7 +3,10 @@ tables, joins that survive a hot key, and connected components."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
+import zipfile
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +22,26 @@ WORD = r"[^\x20\x09-\x0D]+"
 HOT_SHARE = 1000
 
 
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that its Python
+    functions run there without being installed."""
+    context = spark.sparkContext
+    if context.applicationId not in _SHIPPED:
+        package = Path(__file__).parents[1]
+        archive = f"{tempfile.mkdtemp(prefix='package-')}/{package.name}.zip"  # Spark serves it from the driver
+        with zipfile.ZipFile(archive, "w") as target:
+            for file in sorted(package.rglob("*.py")):
+                target.write(file, file.relative_to(package.parent))
+        context.addPyFile(archive)
+        _SHIPPED.add(context.applicationId)
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """An input table. Also makes this package known to the tasks that work on it."""
+    ship_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
