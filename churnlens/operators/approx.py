@@ -39,7 +39,8 @@ def quintile_edges(metrics: DataFrame, value: str, n: int, cfg: C.RetentionConfi
         return []
     acc = _accuracy(cfg)
     targets = {b: X.qbucket_threshold(n, buckets, b) for b in range(2, buckets + 1)}
-    fracs = [min(max(t / n, 0.0), 1.0) for t in targets.values()]
+    # Half a row below the rank: rounding never lifts the sketch to the next row.
+    fracs = [min(max((t - 0.5) / n, 0.0), 1.0) for t in targets.values()]
     edges = metrics.agg(F.percentile_approx(F.col(value).cast("double"), fracs, acc).alias("e")).collect()[0]["e"]
     counts = metrics.agg(
         *[F.count_if(F.col(value).cast("double") < F.lit(e)).alias(f"lt{i}") for i, e in enumerate(edges)],
@@ -53,7 +54,7 @@ def quintile_edges(metrics: DataFrame, value: str, n: int, cfg: C.RetentionConfi
         elif t > lt + eq:
             result.append([b, edges[i], float("inf")])
         else:
-            frac = (t - lt) / eq
+            frac = (t - lt - 0.5) / eq
             result.append([b, edges[i], ("tie", i)])
             tie_aggs.append(
                 F.percentile_approx(

@@ -88,6 +88,92 @@ def monthly_segment_history(
     return scored.select(*HISTORY_COLUMNS)
 
 
+def segment_revenue_trend(history: DataFrame) -> DataFrame:
+    """Customers and their total spend so far per month end and segment."""
+    return history.groupBy("snapshot_date", "segment").agg(
+        F.count(F.lit(1)).cast("long").alias("customers"),
+        F.sum(F.col("monetary").cast("decimal(28,2)")).cast("double").alias("total_monetary"),
+    )
+
+
+def churn_rate_by_month_end(
+    valid: DataFrame,
+    profiles: DataFrame,
+    cfg: C.RetentionConfig = C.DEFAULT,
+    first_month: _dt.date = _dt.date(2024, 1, 1),
+) -> DataFrame:
+    """Churned customers at each month end, by what was known on that day.
+
+    A customer has at most one row per month end: its purchases are reduced to the
+    last one per month, and a running maximum carries that forward.
+    """
+    spark = valid.sparkSession
+    months = month_ends(first_month, cfg.snapshot_date)
+    ends = spark.range(months).select(
+        F.last_day(F.add_months(X.date_lit(first_month), F.col("id").cast("int"))).alias("snapshot_date")
+    )
+    last = (
+        valid.groupBy("customer_id", F.last_day("transaction_date").alias("snapshot_date"))
+        .agg(F.max("transaction_date").alias("last"))
+    )
+    first_end, last_end = F.last_day(X.date_lit(first_month)), F.last_day(X.date_lit(cfg.snapshot_date))
+    last = last.withColumn("snapshot_date", F.greatest("snapshot_date", first_end))
+    last = last.groupBy("customer_id", "snapshot_date").agg(F.max("last").alias("last"))
+    known = profiles.select("customer_id", "signup_date").where(F.col("signup_date") <= last_end)
+    steps = F.sequence(F.greatest(F.trunc("signup_date", "month"), X.date_lit(first_month)), last_end, F.expr("interval 1 month"))
+    grid = known.select("customer_id", "signup_date", F.explode(steps).alias("month")).select(
+        "customer_id", "signup_date", F.last_day("month").alias("snapshot_date")
+    )
+    # Purchases before the signup month still count from the first month end on.
+    entry = F.greatest(F.last_day("signup_date"), first_end)
+    moved = last.join(known, "customer_id").select("customer_id", F.greatest("snapshot_date", entry).alias("snapshot_date"), "last")
+    moved = moved.groupBy("customer_id", "snapshot_date").agg(F.max("last").alias("last"))
+    so_far = Window.partitionBy("customer_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
+    tenure = F.datediff("snapshot_date", "signup_date")
+    recency = F.coalesce(F.datediff("snapshot_date", F.max("last").over(so_far)), tenure)
+    states = grid.join(moved, ["customer_id", "snapshot_date"], "left").select(
+        "snapshot_date", ((recency > cfg.churn_window_days) & (tenure > cfg.churn_window_days)).alias("churned")
+    )
+    counts = states.groupBy("snapshot_date").agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("churned").alias("churned_customers")
+    )
+    return ends.join(counts, "snapshot_date", "left").select(
+        "snapshot_date",
+        F.coalesce("customers", F.lit(0)).cast("long").alias("customers"),
+        F.coalesce("churned_customers", F.lit(0)).cast("long").alias("churned_customers"),
+        (F.col("churned_customers") / F.col("customers")).alias("churn_rate"),
+    )
+
+
+def cohort_retention(
+    valid: DataFrame,
+    profiles: DataFrame,
+    cfg: C.RetentionConfig = C.DEFAULT,
+    first_month: _dt.date = _dt.date(2024, 1, 1),
+) -> DataFrame:
+    """Buyers of each signup cohort in every month since, months without any included.
+
+    Purchases are reduced to one row per customer and month before they meet the profiles.
+    """
+    cohort = F.trunc("signup_date", "month").cast("date").alias("signup_month")
+    members = profiles.select("customer_id", cohort)
+    sizes = members.groupBy("signup_month").agg(F.count(F.lit(1)).alias("customers"))
+    last_month = F.trunc(X.date_lit(cfg.snapshot_date), "month")
+    months = F.sequence(F.greatest("signup_month", X.date_lit(first_month)), last_month, F.expr("interval 1 month"))
+    grid = sizes.where(F.col("signup_month") <= last_month).withColumn("purchase_month", F.explode(months))
+    bought = valid.select("customer_id", F.trunc("transaction_date", "month").cast("date").alias("purchase_month")).distinct()
+    buyers = bought.join(members, "customer_id").groupBy("signup_month", "purchase_month").agg(F.count(F.lit(1)).alias("buyers"))
+    found = F.coalesce("buyers", F.lit(0)).cast("long")
+    return grid.join(buyers, ["signup_month", "purchase_month"], "left").select(
+        "signup_month",
+        "purchase_month",
+        F.months_between("purchase_month", "signup_month").cast("int").alias("months_since_signup"),
+        "customers",
+        found.alias("buyers"),
+        (found / F.col("customers")).alias("retention_rate"),
+    )
+
+
 def segment_migration(history: DataFrame) -> DataFrame:
     """Customers per (snapshot, segment a month earlier, segment now).
 
@@ -148,3 +234,44 @@ FROM h a LEFT JOIN h b ON b.customer_id = a.customer_id
 WHERE a.snapshot_date > DATE '2024-01-31'
 GROUP BY 1, 2, 3
 """
+
+SEGMENT_REVENUE_TREND_SQL = f"""
+SELECT snapshot_date, segment, count(*) AS customers, CAST(sum(CAST(monetary AS DECIMAL(28, 2))) AS DOUBLE) AS total_monetary
+FROM ({MONTHLY_SEGMENT_HISTORY_SQL}) GROUP BY ALL
+"""
+
+_CUSTOMERS_SQL = """
+p AS (SELECT customer_id, any_value(signup_date) AS signup_date FROM customer_profiles GROUP BY customer_id),
+v AS (SELECT transaction_id, min(customer_id) AS customer_id, min(transaction_date) AS day
+      FROM purchases WHERE customer_id IS NOT NULL GROUP BY transaction_id)
+"""
+
+CHURN_RATE_BY_MONTH_END_SQL = f"""
+WITH {_CUSTOMERS_SQL},
+e AS (SELECT last_day(CAST(m AS DATE)) AS snapshot_date
+      FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS m)),
+b AS (SELECT e.snapshot_date, p.customer_id, date_diff('day', p.signup_date, e.snapshot_date) AS tenure,
+             date_diff('day', max(v.day), e.snapshot_date) AS recency
+      FROM e JOIN p ON p.signup_date <= e.snapshot_date
+      LEFT JOIN v ON v.customer_id = p.customer_id AND v.day <= e.snapshot_date
+      GROUP BY e.snapshot_date, p.customer_id, p.signup_date),
+c AS (SELECT snapshot_date, count(*) AS customers,
+             count(*) FILTER (WHERE coalesce(recency, tenure) > 90 AND tenure > 90) AS churned_customers
+      FROM b GROUP BY snapshot_date)
+SELECT snapshot_date, coalesce(customers, 0) AS customers, coalesce(churned_customers, 0) AS churned_customers,
+       churned_customers / customers AS churn_rate
+FROM e LEFT JOIN c USING (snapshot_date)
+"""
+
+COHORT_RETENTION_SQL = f"""
+WITH {_CUSTOMERS_SQL},
+s AS (SELECT CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, customer_id FROM p),
+m AS (SELECT CAST(unnest(generate_series(DATE '2024-01-01', DATE '2025-12-01', INTERVAL 1 MONTH)) AS DATE) AS purchase_month),
+b AS (SELECT s.signup_month, CAST(date_trunc('month', v.day) AS DATE) AS purchase_month, count(DISTINCT customer_id) AS buyers
+      FROM v JOIN s USING (customer_id) GROUP BY ALL),
+n AS (SELECT signup_month, count(*) AS customers FROM s GROUP BY signup_month)
+SELECT n.signup_month, m.purchase_month, date_diff('month', n.signup_month, m.purchase_month) AS months_since_signup,
+       n.customers, coalesce(b.buyers, 0) AS buyers, coalesce(b.buyers, 0) / n.customers AS retention_rate
+FROM n JOIN m ON m.purchase_month >= n.signup_month
+LEFT JOIN b ON b.signup_month = n.signup_month AND b.purchase_month = m.purchase_month
+"""

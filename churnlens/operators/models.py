@@ -77,16 +77,15 @@ def feature_matrix(features: DataFrame, codes: DataFrame) -> DataFrame:
     """The 14 features (nulls kept) and the label per current customer.
 
     Codes are joined from the code table, which has one row per distinct
-    category value; it is broadcast when small (checked), else shuffled.
+    category value; Spark chooses the join from its measured size.
     """
     out = features
-    small = codes.count() <= 100_000
     for c in C.CATEGORICAL_FEATURES:
         table = codes.where(F.col("column_name") == c).select(
             F.col("value").alias(f"__{c}_text"), F.col("code").alias(f"{c}_enc")
         )
         out = out.withColumn(f"__{c}_text", F.coalesce(F.col(c), F.lit(MISSING_TEXT)))
-        out = out.join(F.broadcast(table) if small else table, f"__{c}_text", "left")
+        out = out.join(table, f"__{c}_text", "left")
     return out.select(*FEATURE_MATRIX_COLUMNS)
 
 
@@ -103,19 +102,13 @@ def fit_imputer(matrix: DataFrame, rank_error: float = 0.001):
 
 def imputation_report(matrix: DataFrame, rank_error: float = 0.001) -> DataFrame:
     """Per imputed column: exact null count and the approximate median."""
-    parts = []
-    for c in C.IMPUTED_FEATURES:
-        parts.append(
-            matrix.agg(
-                F.lit(c).alias("column_name"),
-                F.count_if(F.col(c).isNull()).cast("long").alias("nulls"),
-                F.percentile_approx(F.col(c).cast("double"), 0.5, int(1 / rank_error)).alias("median_value"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    columns = C.IMPUTED_FEATURES
+    row = matrix.agg(
+        *[F.count_if(F.col(c).isNull()).alias(f"nulls_{c}") for c in columns],
+        *[F.percentile_approx(F.col(c).cast("double"), 0.5, int(1 / rank_error)).alias(f"median_{c}") for c in columns],
+    )
+    cells = ", ".join(f"'{c}', nulls_{c}, median_{c}" for c in columns)
+    return row.selectExpr(f"stack({len(columns)}, {cells}) AS (column_name, nulls, median_value)")
 
 
 def assembler() -> VectorAssembler:
@@ -165,43 +158,41 @@ def prepare_stages(vocab: dict[str, list[str]], imputer_model) -> list:
     return [*encoder_stages(vocab), imputer_model, assembler()]
 
 
-def fit_pipeline(
+def fit_pipelines(
     train_features: DataFrame,
     all_features: DataFrame,
     vocab: dict[str, list[str]],
-    model_name: str,
-    weights: dict[int, float],
+    weights: dict[str, dict[int, float]],
     cfg: C.RetentionConfig = C.DEFAULT,
-) -> PipelineModel:
-    """Fit one candidate model and return the full scoring pipeline.
+) -> dict[str, PipelineModel]:
+    """Fit the models named in ``weights`` and return their full scoring pipelines.
 
-    The imputer's medians come from all current customers (no label is
-    involved); the learner sees only ``train_features``. Training rows are
-    ordered by customer id so that MLlib's sampling does not depend on the
-    input's row order.
+    The rows are encoded, imputed and kept once for all learners. The imputer's
+    medians come from all current customers (no label is involved); the learners
+    see only ``train_features``. Training rows are ordered by customer id so that
+    MLlib's sampling does not depend on the input's row order.
     """
-    imputer_model = fit_imputer(all_features)
-    prep_stages = prepare_stages(vocab, imputer_model)
-    prepared = PipelineModel(stages=prep_stages).transform(train_features)
-    prepared = prepared.withColumn("__weight", sampling.weight_column("churned", weights))
-    prepared = prepared.repartition("customer_id").sortWithinPartitions("customer_id")
-    learner = tree_learner(cfg, "__weight") if model_name == C.MODEL_TREE else boosted_learner(cfg, "__weight")
-    prepared = prepared.persist()
+    stages = prepare_stages(vocab, fit_imputer(all_features))
+    prepared = PipelineModel(stages=stages).transform(train_features)
+    for name, by_label in weights.items():
+        prepared = prepared.withColumn(f"__weight_{name}", sampling.weight_column("churned", by_label))
+    prepared = prepared.select("customer_id", "features", "churned", *[f"__weight_{name}" for name in weights])
+    prepared = prepared.repartition("customer_id").sortWithinPartitions("customer_id").persist()
     try:
-        fitted = learner.fit(prepared)
+        learners = {C.MODEL_TREE: tree_learner, C.MODEL_BOOSTED: boosted_learner}
+        return {
+            name: PipelineModel(stages=[*stages, learners[name](cfg, f"__weight_{name}").fit(prepared)]) for name in weights
+        }
     finally:
         prepared.unpersist()
-    return PipelineModel(stages=[*prep_stages, fitted])
 
 
-def churn_probability(model: PipelineModel, rows: DataFrame, digits: int | None = None) -> DataFrame:
-    """``customer_id, churned, churn_probability`` for ``rows``."""
-    scored = model.transform(rows)
+def with_probability(model: PipelineModel, rows: DataFrame, digits: int | None = None) -> DataFrame:
+    """``rows`` with the model's ``churn_probability``, rounded if ``digits`` is given."""
     p = vector_to_array("probability").getItem(1)
     if digits is not None:
         p = X.round_binary(p, digits)
-    cols = ["customer_id"] + (["churned"] if "churned" in rows.columns else [])
-    return scored.select(*cols, p.alias("churn_probability"))
+    return model.transform(rows).select(*rows.columns, p.alias("churn_probability"))
 
 
 def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:

@@ -28,9 +28,6 @@ from ..session import checkpoint_root, shuffle_partitions
 _POS_BITS = 33
 _POS_MASK = (1 << _POS_BITS) - 1
 
-# Largest offsets table that is broadcast; beyond it a shuffled join is used.
-BROADCAST_ROWS = 200_000
-
 
 def _order_cols(cols) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in cols]
@@ -45,11 +42,10 @@ def checkpoint(df: DataFrame) -> DataFrame:
 _checkpoint = checkpoint
 
 
-def _join_small(big: DataFrame, small: DataFrame, on: list[str], bounded: bool) -> DataFrame:
-    """Join a small per-partition table; broadcast it when its size is bounded or checked."""
-    if bounded or small.count() <= BROADCAST_ROWS:
-        return big.join(F.broadcast(small), on)
-    return big.join(small, on)
+def _join_offsets(big: DataFrame, offsets: DataFrame, on: list[str], grouped: bool) -> DataFrame:
+    """Join the offsets. Without groups they are one row per partition, which is
+    safe to broadcast; with groups Spark chooses the join from the measured size."""
+    return big.join(offsets if grouped else F.broadcast(offsets), on)
 
 
 def with_positions(
@@ -93,16 +89,11 @@ def with_positions(
             group_size, F.sum("__rk_n").over(Window.partitionBy(*[F.col(g) for g in group_by] or [F.lit(0)]))
         )
     small_cols = ["__rk_part", *group_by, "__rk_before", "__rk_first"] + ([group_size] if group_size else [])
-    joined = _join_small(tagged, offsets.select(*small_cols), ["__rk_part", *group_by], bounded=not group_by)
+    joined = _join_offsets(tagged, offsets.select(*small_cols), ["__rk_part", *group_by], bool(group_by))
     out = joined.withColumn(position, (F.col("__rk_before") + F.col("__rk_pos") - F.col("__rk_first") + 1).cast("long"))
     return out.drop("__rk_part", "__rk_pos", "__rk_before", "__rk_first")
 
 
-# Histograms up to this many rows get their running totals from one window
-# per group; larger ones take the range-partitioned path.
-SMALL_HISTOGRAM_ROWS = 100_000
-
-
 def with_prefix_sums(
     df: DataFrame,
     order_by: list,
@@ -114,26 +105,12 @@ def with_prefix_sums(
     """Add, for each weight column ``w``, ``w + suffix`` = the sum of ``w`` over
     rows strictly earlier in the order ``order_by`` within the group.
 
-    Meant for histogram-sized inputs (one row per distinct value); rows must
-    be unique on ``group_by + order_by``. The input is checkpointed and
-    counted: up to ``SMALL_HISTOGRAM_ROWS`` rows a plain running window does
-    the work, beyond that the rows are range-partitioned and each partition
-    adds the totals of the partitions before it.
+    Rows must be unique on ``group_by + order_by``. They are range-partitioned,
+    and each partition adds the totals of the partitions before it.
     """
     spark = df.sparkSession
     group_by = list(group_by)
     keys = _order_cols(group_by) + _order_cols(order_by)
-    df = _checkpoint(df)
-    if df.count() <= SMALL_HISTOGRAM_ROWS:
-        w = (
-            Window.partitionBy(*[F.col(g) for g in group_by] or [F.lit(0)])
-            .orderBy(*_order_cols(order_by))
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        out = df
-        for wc in weights:
-            out = out.withColumn(wc + suffix, F.coalesce(F.sum(wc).over(w), F.lit(0)))
-        return out
     parts = num_partitions or max(shuffle_partitions(spark), 1)
     tagged = _checkpoint(
         df.repartitionByRange(parts, *keys).withColumn("__rk_part", F.spark_partition_id())
@@ -153,7 +130,7 @@ def with_prefix_sums(
     for wc in weights:
         totals = totals.withColumn("__rk_o_" + wc, F.coalesce(F.sum("__rk_t_" + wc).over(gw), F.lit(0)))
     totals = totals.select("__rk_part", *group_by, *["__rk_o_" + wc for wc in weights])
-    joined = _join_small(local, totals, ["__rk_part", *group_by], bounded=not group_by)
+    joined = _join_offsets(local, totals, ["__rk_part", *group_by], bool(group_by))
     for wc in weights:
         joined = joined.withColumn(wc + suffix, F.col("__rk_o_" + wc) + F.col("__rk_l_" + wc))
     return joined.drop("__rk_part", *["__rk_o_" + wc for wc in weights], *["__rk_l_" + wc for wc in weights])
@@ -169,20 +146,15 @@ def with_tie_rank(
     """Add ``rank`` = 1 + number of rows of the group with a strictly smaller
     ``value`` (equal values share a rank), and optionally the group size.
 
-    Works on the histogram of ``value``: a partial aggregate (no skew, since a
-    hot value is combined map-side), running totals over the distinct values,
-    then a join back on the value. The histogram is broadcast when it is small
-    (checked), else joined by shuffle.
+    For values from a bounded range, such as day counts: their histogram has at
+    most one row per possible value, so a window over it and a broadcast back to
+    the rows are safe at any number of rows. Hot values are combined map-side.
     """
     group_by = list(group_by)
+    whole = Window.partitionBy(*[F.col(g) for g in group_by] or [F.lit(0)])
+    before = whole.orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     hist = df.groupBy(*group_by, value).agg(F.count(F.lit(1)).alias("__rk_cnt"))
-    hist = with_prefix_sums(hist, [value], ["__rk_cnt"], group_by)
-    hist = hist.withColumn(rank, (F.col("__rk_cnt_before") + 1).cast("long"))
-    cols = [*group_by, value, rank]
+    ranked = hist.withColumn(rank, (F.coalesce(F.sum("__rk_cnt").over(before), F.lit(0)) + 1).cast("long"))
     if group_size:
-        hist = hist.withColumn(
-            group_size, F.sum("__rk_cnt").over(Window.partitionBy(*[F.col(g) for g in group_by] or [F.lit(0)]))
-        )
-        cols.append(group_size)
-    hist = _checkpoint(hist.select(*cols))
-    return _join_small(df, hist, [*group_by, value], bounded=False)
+        ranked = ranked.withColumn(group_size, F.sum("__rk_cnt").over(whole))
+    return df.join(F.broadcast(ranked.drop("__rk_cnt")), [*group_by, value])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .. import config as C
 from ..functions import expressions as X
 from .features import CHURN_FEATURES_SQL as _F
+from .features import CUSTOMER_VALUE_TIERS_SQL as _TIERS
 
 
 def _money(c: Column | str) -> Column:
@@ -191,6 +192,16 @@ def churn_rate_by_signup_cohort(features: DataFrame) -> DataFrame:
     )
 
 
+def value_tier_crosstab(tiers: DataFrame, features: DataFrame) -> DataFrame:
+    """Customers per spend tier and segment; pairs without customers count 0."""
+    counts = [F.count_if(F.col("customer_value_tier") == t).cast("long").alias(t) for t in C.VALUE_TIERS]
+    rows = features.select("customer_id", "segment").join(tiers.select("customer_id", "customer_value_tier"), "customer_id")
+    cells = ", ".join(f"'{t}', `{t}`" for t in C.VALUE_TIERS)
+    return rows.groupBy("segment").agg(*counts).selectExpr(
+        f"stack({len(C.VALUE_TIERS)}, {cells}) AS (customer_value_tier, customers)", "segment"
+    ).select("customer_value_tier", "segment", "customers")
+
+
 def segment_archetype_crosstab(features: DataFrame, archetypes: DataFrame) -> DataFrame:
     """Customers per (segment, hidden archetype) and share of the segment."""
     joined = features.select("customer_id", "segment").join(
@@ -252,3 +263,12 @@ SELECT f.segment, a.archetype, CAST(count(*) AS BIGINT) AS customers,
 FROM ({_F}) f LEFT JOIN customer_archetypes a USING (customer_id)
 GROUP BY f.segment, a.archetype
 """
+
+VALUE_TIER_CROSSTAB_SQL = f"""
+WITH f AS ({_F}), t AS ({_TIERS}),
+c AS (SELECT customer_value_tier, segment, count(*) AS customers FROM f JOIN t USING (customer_id) GROUP BY ALL),
+k AS (SELECT unnest(['Bronze', 'Silver', 'Gold', 'Platinum']) AS customer_value_tier)
+SELECT k.customer_value_tier, s.segment, coalesce(c.customers, 0) AS customers
+FROM k CROSS JOIN (SELECT DISTINCT segment FROM f) s
+LEFT JOIN c ON c.customer_value_tier = k.customer_value_tier AND c.segment = s.segment
+"""

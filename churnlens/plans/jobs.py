@@ -9,8 +9,10 @@ also cuts the lineage for whoever reads the result next.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import approx as AP
@@ -21,19 +23,16 @@ from ..operators import models as MD
 from ..operators import reports as RP
 from ..operators import ranking, rfm
 from ..operators import sampling as SP
+from . import pipeline
 from . import training as TR
 from ..sources import io
 from ..session import output_root
 
 
-def _run_tag(data_dir: str, cfg: C.RetentionConfig) -> str:
-    """Folder name for one (input, snapshot) pair, so runs on different inputs never mix."""
-    digest = hashlib.sha1(f"{data_dir.rstrip('/')}|{cfg.snapshot_date}".encode()).hexdigest()[:12]
-    return f"run-{digest}"
-
-
-def _out(spark: SparkSession, name: str, data_dir: str = "", cfg: C.RetentionConfig = C.DEFAULT) -> str:
-    return f"{output_root(spark)}/{_run_tag(data_dir, cfg)}/{name}"
+def _out(spark: SparkSession, name: str) -> str:
+    """A new folder for one written table. Jobs never share one, so a result stays
+    readable while other jobs run, and no partition of an earlier run is left in it."""
+    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
 # Segmentation ----------------------------------------------------------------
@@ -66,7 +65,7 @@ def frequency_monetary_scores(
 def segments(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Scored, named RFM segments, written and read back."""
     table = rfm.rfm_segments(io.read_purchases(spark, data_dir), cfg.snapshot_date, cfg.segment_rules)
-    return io.write_and_reload(spark, table, _out(spark, "rfm_segments", data_dir, cfg))
+    return io.write_and_reload(spark, table, _out(spark, "rfm_segments"))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
@@ -93,7 +92,7 @@ def features(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFA
         FT.current_engagement(io.read_engagement(spark, data_dir)),
         cfg,
     ).select(*FT.FEATURE_COLUMNS)
-    return io.write_and_reload(spark, table, _out(spark, "churn_features", data_dir, cfg))
+    return io.write_and_reload(spark, table, _out(spark, "churn_features"))
 
 
 def churn_labels(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
@@ -147,28 +146,34 @@ def monthly_signups(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig =
 def purchases_ingest(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Clean purchase table (one row per transaction) plus a guest quarantine.
 
-    The table is partitioned by purchase month and written with dynamic
-    partition overwrite: a rerun replaces the same partitions.
+    The table is partitioned by purchase month; rows are brought together by month
+    first, so that a task writes files for few months.
     """
     raw = io.read_purchases(spark, data_dir)
-    out = _out(spark, "purchases_clean", data_dir, cfg)
-    io.write_table(IN.with_purchase_month(IN.clean_purchases(raw)), out, ["purchase_month"], dynamic=True)
-    io.write_table(IN.guest_quarantine(raw), _out(spark, "purchases_quarantine", data_dir, cfg))
+    out = _out(spark, "purchases_clean")
+    clean = IN.with_purchase_month(IN.clean_purchases(raw))
+    io.write_table(clean.repartitionByRange("purchase_month", "transaction_id"), out, ["purchase_month"])
+    io.write_table(IN.guest_quarantine(raw), _out(spark, "purchases_quarantine"))
     return spark.read.parquet(out).select(*IN.CLEAN_PURCHASE_COLUMNS)
 
 
-def customer_profiles_merge(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
-    """Current-customer table from the profile versions (newest wins)."""
-    log, current = IN.merge_profiles(None, io.read_profiles(spark, data_dir))
-    io.write_table(log, _out(spark, "profile_versions", data_dir, cfg))
-    return io.write_and_reload(spark, current, _out(spark, "customers_current", data_dir, cfg))
+def customer_profiles_merge(
+    spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT, versions: DataFrame | None = None
+) -> DataFrame:
+    """Current-customer table from the profile versions (newest wins).
+
+    ``versions`` is the version log of earlier runs, into which this input is merged.
+    """
+    log, current = IN.merge_profiles(versions, io.read_profiles(spark, data_dir))
+    io.write_table(log, _out(spark, "profile_versions"))
+    return io.write_and_reload(spark, current, _out(spark, "customers_current"))
 
 
 def engagement_ingest(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Validated engagement (known customers only) plus a quarantine."""
     good, bad = IN.validated_engagement(io.read_engagement(spark, data_dir), io.read_profiles(spark, data_dir))
-    io.write_table(bad, _out(spark, "engagement_quarantine", data_dir, cfg))
-    return io.write_and_reload(spark, good, _out(spark, "engagement_clean", data_dir, cfg))
+    io.write_table(bad, _out(spark, "engagement_quarantine"))
+    return io.write_and_reload(spark, good, _out(spark, "engagement_clean"))
 
 
 def input_quality_report(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
@@ -209,27 +214,24 @@ def class_weights(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C
 
 # Models ------------------------------------------------------------------------------
 
-# Fitted models per (input folder, settings) within this application, so that
-# reports on one training run do not retrain.
-_TRAINED: dict = {}
 
 
-def _candidates(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig):
-    """Both candidate models for this input, trained once per application."""
-    key = ("candidates", data_dir, cfg)
-    if key not in _TRAINED:
-        # A copy of the features that no other job rewrites while the
-        # trained models are in use.
-        feats = io.write_and_reload(
-            spark, features(spark, data_dir, cfg), _out(spark, "model_input_features", data_dir, cfg)
-        )
-        _TRAINED[key] = (feats, TR.train_candidates(spark, feats, cfg))
-    return _TRAINED[key]
+def _model_run(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig) -> str:
+    """Folder with the models trained on exactly these input files and settings, and
+    their results. Trains them when there is none, also if another application did."""
+    version = io.input_version(spark, data_dir, ("purchases", "customer_profiles", "engagement"))
+    settings = hashlib.sha1(repr(cfg).encode()).hexdigest()[:8]
+    home = f"{output_root(spark)}/churn-models/{version}-{settings}"
+    if not pipeline.published_run(spark, home):
+        stage = f"{home}/run-{uuid.uuid4().hex[:12]}"
+        TR.train_and_score(spark, features(spark, data_dir, cfg), stage, cfg)
+        pipeline.publish(spark, stage, home)
+    return pipeline.published_run(spark, home)
 
 
 def _held_out(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig, model: str) -> DataFrame:
-    feats, (split, _, _, fitted) = _candidates(spark, data_dir, cfg)
-    return TR.held_out_scores(feats, split, {model: fitted[model]}).drop("model")
+    scores = spark.read.parquet(_model_run(spark, data_dir, cfg) + "/held_out_scores")
+    return scores.where(F.col("model") == model).drop("model")
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
@@ -242,42 +244,29 @@ def train_boosted_trees(spark: SparkSession, data_dir: str, cfg: C.RetentionConf
     return _held_out(spark, data_dir, cfg, C.MODEL_BOOSTED)
 
 
-def _training(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig) -> TR.TrainingResult:
-    key = ("result", data_dir, cfg)
-    if key not in _TRAINED:
-        feats, candidates = _candidates(spark, data_dir, cfg)
-        out = _out(spark, "churn_model_run", data_dir, cfg)
-        _TRAINED[key] = TR.train_and_score(spark, feats, out, cfg, candidates)
-    return _TRAINED[key]
-
-
 def churn_predictions(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Train both models, keep the better, score, tier and advise every customer."""
-    _training(spark, data_dir, cfg)
-    return spark.read.parquet(_out(spark, "churn_model_run", data_dir, cfg) + "/churn_predictions").select(*TR.PREDICTION_COLUMNS)
+    return spark.read.parquet(_model_run(spark, data_dir, cfg) + "/churn_predictions").select(*TR.PREDICTION_COLUMNS)
 
 
 def model_comparison(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Held-out metrics of both models and the winner flag."""
-    return _training(spark, data_dir, cfg).metrics
+    return spark.read.parquet(_model_run(spark, data_dir, cfg) + "/model_metrics")
 
 
 def winner_confusion_matrix(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """The winning model's held-out confusion matrix."""
-    _training(spark, data_dir, cfg)
-    return spark.read.parquet(_out(spark, "churn_model_run", data_dir, cfg) + "/confusion_matrix")
+    return spark.read.parquet(_model_run(spark, data_dir, cfg) + "/confusion_matrix")
 
 
 def ranked_feature_importance(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """The winning model's feature importances, most important first."""
-    _training(spark, data_dir, cfg)
-    return spark.read.parquet(_out(spark, "churn_model_run", data_dir, cfg) + "/feature_importance").orderBy("rank")
+    return spark.read.parquet(_model_run(spark, data_dir, cfg) + "/feature_importance").orderBy("rank")
 
 
 def saved_model_scoring(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Score current customers with the saved winning pipeline."""
-    _training(spark, data_dir, cfg)
-    return TR.score_with_saved_model(features(spark, data_dir, cfg), _out(spark, "churn_model_run", data_dir, cfg), cfg)
+    return TR.score_with_saved_model(features(spark, data_dir, cfg), _model_run(spark, data_dir, cfg), cfg)
 
 
 # Approximate scores ---------------------------------------------------------------------
@@ -301,11 +290,34 @@ def approx_value_tier_edges(spark: SparkSession, data_dir: str, cfg: C.Retention
 def monthly_segment_history(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """RFM segments at every month end, written partitioned by snapshot."""
     hist = HS.monthly_segment_history(rfm.valid_purchases(io.read_purchases(spark, data_dir)), cfg)
-    out = _out(spark, "segment_history", data_dir, cfg)
-    io.write_table(hist, out, ["snapshot_date"], dynamic=True)
+    out = _out(spark, "segment_history")
+    io.write_table(hist, out, ["snapshot_date"])
     return spark.read.parquet(out).select(*HS.HISTORY_COLUMNS)
 
 
 def segment_migration(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Customers moving between segments from one month end to the next."""
     return HS.segment_migration(monthly_segment_history(spark, data_dir, cfg))
+
+
+def segment_revenue_trend(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """Customers and their spend so far, per segment and month end."""
+    return HS.segment_revenue_trend(monthly_segment_history(spark, data_dir, cfg))
+
+
+def churn_rate_by_month_end(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """Share of churned customers at every month end."""
+    profiles = FT.current_profiles(io.read_profiles(spark, data_dir))
+    return HS.churn_rate_by_month_end(rfm.valid_purchases(io.read_purchases(spark, data_dir)), profiles, cfg)
+
+
+def cohort_retention(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """Share of each signup cohort that bought, month by month."""
+    profiles = FT.current_profiles(io.read_profiles(spark, data_dir))
+    return HS.cohort_retention(rfm.valid_purchases(io.read_purchases(spark, data_dir)), profiles, cfg)
+
+
+def value_tier_crosstab(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """Customers of each segment by spend tier."""
+    feats = features(spark, data_dir, cfg)
+    return RP.value_tier_crosstab(FT.value_tiers(feats), feats)

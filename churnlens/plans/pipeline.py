@@ -40,7 +40,24 @@ def run(
 ) -> dict[str, DataFrame]:
     """Run everything and publish into ``out_dir``; returns the published tables."""
     stage = f"{out_dir.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
+    try:
+        winner = _write_all(spark, data_dir, stage, cfg)
+    except BaseException:
+        fs, folder = _fs(spark, stage)  # made by this run, and never published
+        fs.delete(folder, True)
+        raise
+    publish(spark, stage, out_dir)
+    current = published_run(spark, out_dir)
+    published = {
+        name: spark.read.parquet(f"{current}/{name}")
+        for name in ("rfm_segments", "churn_features", "mart", "segment_summary", "run_counts")
+    }
+    published["winner"] = spark.createDataFrame([(winner,)], "winner string")
+    return published
+
 
+def _write_all(spark: SparkSession, data_dir: str, stage: str, cfg: C.RetentionConfig) -> str:
+    """Write every table of a run into ``stage``; returns the winning model's name."""
     raw_purchases = io.read_purchases(spark, data_dir)
     raw_profiles = io.read_profiles(spark, data_dir)
     raw_engagement = io.read_engagement(spark, data_dir)
@@ -75,15 +92,10 @@ def run(
     io.write_table(counts, f"{stage}/run_counts")
     io.write_csv(mart, f"{stage}/mart_csv")
     io.write_csv(summary, f"{stage}/segment_summary_csv", single_file=True)
-
-    _publish(spark, stage, out_dir)
-    current = published_run(spark, out_dir)
-    published = {
-        name: spark.read.parquet(f"{current}/{name}")
-        for name in ("rfm_segments", "churn_features", "mart", "segment_summary", "run_counts")
-    }
-    published["winner"] = spark.createDataFrame([(result.winner,)], "winner string")
-    return published
+    io.write_csv(segments, f"{stage}/rfm_segments_csv")
+    io.write_csv(spark.read.parquet(f"{stage}/model/churn_predictions"), f"{stage}/churn_predictions_csv")
+    io.write_csv(spark.read.parquet(f"{stage}/model/feature_importance"), f"{stage}/feature_importance_csv", single_file=True)
+    return result.winner
 
 
 def _fs(spark: SparkSession, path: str):
@@ -92,7 +104,7 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def _publish(spark: SparkSession, stage: str, out_dir: str) -> None:
+def publish(spark: SparkSession, stage: str, out_dir: str) -> None:
     """Mark the complete run folder as the current outputs.
 
     A marker named ``<time>-<run folder>`` is created under ``out_dir/_published``

@@ -66,7 +66,7 @@ def train_candidates(
     wrows = weights.collect()
     by_model = {m: {int(r["label"]): float(r["weight"]) for r in wrows if r["model"] == m} for m in models}
     train = features.join(split.where(~F.col("is_test")).select("customer_id"), "customer_id", "left_semi")
-    fitted = {m: MD.fit_pipeline(train, features, vocab, m, by_model[m], cfg) for m in models}
+    fitted = MD.fit_pipelines(train, features, vocab, by_model, cfg)
     return split, weights, vocab, fitted
 
 
@@ -75,7 +75,7 @@ def held_out_scores(features: DataFrame, split: DataFrame, fitted: dict) -> Data
     test = features.join(split.where(F.col("is_test")).select("customer_id"), "customer_id", "left_semi")
     parts = None
     for name, model in fitted.items():
-        part = MD.churn_probability(model, test).withColumn("model", F.lit(name))
+        part = MD.with_probability(model, test).withColumn("model", F.lit(name))
         parts = part if parts is None else parts.unionByName(part)
     return parts.select(
         "model", "customer_id", "churned", "churn_probability", EV.predicted("churn_probability").alias("predicted")
@@ -87,19 +87,15 @@ def train_and_score(
     features: DataFrame,
     out_dir: str | None = None,
     cfg: C.RetentionConfig = C.DEFAULT,
-    candidates: tuple | None = None,
 ) -> TrainingResult:
-    """Train (or take the already ``candidates`` = (split, weights, vocab,
-    fitted) for ``features``), select, score and optionally write outputs."""
-    split, weights, vocab, fitted = candidates or train_candidates(spark, features, cfg)
+    """Train the candidates, select one, score every customer and optionally write outputs."""
+    split, weights, vocab, fitted = train_candidates(spark, features, cfg)
     test_scores = held_out_scores(features, split, fitted).checkpoint(eager=True)
     metrics = EV.model_metrics(test_scores, "churned", "churn_probability", "model")
     metrics = EV.with_winner_flag(metrics).checkpoint(eager=True)
     winner = metrics.where("is_winner").select("model").collect()[0][0]
     model = fitted[winner]
-    scores = MD.churn_probability(model, features, digits=4).select("customer_id", "churn_probability")
-    preds = features.join(scores, "customer_id", "left")
-    preds = MT.with_actions(preds, cfg).select(*PREDICTION_COLUMNS)
+    preds = MT.with_actions(MD.with_probability(model, features, digits=4), cfg).select(*PREDICTION_COLUMNS)
     importances = MD.feature_importance(model)
     result = TrainingResult(split, weights, test_scores, metrics, winner, model, importances, preds)
     if out_dir:
@@ -110,6 +106,8 @@ def train_and_score(
 def write_training_outputs(spark: SparkSession, r: TrainingResult, out_dir: str) -> None:
     """Predictions, metrics JSON, importances, confusion matrix, ROC points and the model."""
     io.write_table(r.predictions, f"{out_dir}/churn_predictions")
+    io.write_table(r.test_scores, f"{out_dir}/held_out_scores")
+    io.write_table(r.metrics, f"{out_dir}/model_metrics")
     io.write_metrics_json(r.metrics.drop("is_winner"), f"{out_dir}/model_comparison.json")
     io.write_table(MD.ranked_importance(spark, r.importances), f"{out_dir}/feature_importance")
     winner_rows = r.test_scores.where(F.col("model") == r.winner)
@@ -131,6 +129,4 @@ def score_with_saved_model(
 ) -> DataFrame:
     """Score current customers with the saved winning pipeline (no retraining)."""
     model = load_model(out_dir)
-    scores = MD.churn_probability(model, features, digits=4).select("customer_id", "churn_probability")
-    rows = features.select("customer_id", "segment").join(scores, "customer_id", "left")
-    return MT.with_actions(rows, cfg).select("customer_id", "churn_probability", "risk_tier", "recommended_action")
+    return MT.with_actions(MD.with_probability(model, features, digits=4), cfg).select("customer_id", "churn_probability", "risk_tier", "recommended_action")

@@ -1,13 +1,14 @@
 """Readers and writers.
 
-Inputs are read with explicit schemas (never inferred), so a renamed or
-retyped column fails at the scan instead of deep inside a job. Writers replace
+Inputs are read with explicit schemas, so a renamed or retyped column fails
+when a job starts instead of giving wrong results. Writers replace
 earlier output whole: Spark's overwrite commit publishes a table only when
 every task has finished, so a stopped run leaves no half-written table.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +23,27 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one raw input table (Parquet) with its explicit schema."""
-    return spark.read.schema(schemas.INPUTS[name]).parquet(table_path(data_dir, name))
+    """Read one raw input table (Parquet) with its explicit schema.
+
+    A missing column raises an error here; Spark would read it as nulls.
+    """
+    path, schema = table_path(data_dir, name), schemas.INPUTS[name]
+    missing = set(schema.names) - set(spark.read.parquet(path).columns)
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
+    return spark.read.schema(schema).parquet(path)
+
+
+def input_version(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
+    """Digest of the names, sizes and change times of the files behind input tables."""
+    files = []
+    for name in names:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while found.hasNext():
+            file = found.next()
+            files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:16]
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,8 @@ current:
 * :func:`start_purchase_ingest` keeps one row per transaction: a stateful
   aggregation on ``transaction_id`` (earliest load time, delivery count) whose
   updated rows are written per micro-batch; guest rows go to a quarantine.
-* :func:`start_rfm_metrics` drops re-deliveries with streaming deduplication
-  on ``transaction_id`` and keeps per-customer recency, frequency and spend
-  in a stateful aggregation (partial aggregation runs before the shuffle, so
-  the reseller account does not load one task).
+* :func:`start_rfm_metrics` merges deliveries in the same way, then writes new
+  recency, frequency and spend totals for the customers that a batch touched.
 * :func:`start_ingest_lag` records per load day the rows and late rows, and
   per transaction its earliest load in each batch; the report takes the
   earliest over all batches, so file order does not matter.
@@ -18,8 +16,7 @@ State and progress live in the checkpoint folder, so a restarted query
 resumes where it stopped. Each micro-batch's output is written to its own
 ``batch_id`` partition in overwrite mode, so a batch replayed after a failure
 replaces its own output instead of adding to it. Readers take, per key, the
-row of the latest batch (:func:`latest_per_key`); a compaction job can fold
-the batches into a plain table at any time.
+row of the latest batch (:func:`latest_per_key`).
 """
 
 from __future__ import annotations
@@ -36,14 +33,18 @@ from ..sources import schemas
 from ..session import checkpoint_root
 
 
-def purchase_stream(spark: SparkSession, folder: str, file_pattern: str = "purchases*.parquet", max_files: int = 1):
-    """Stream of purchase files in ``folder`` (explicit schema, one file per batch)."""
-    return (
-        spark.readStream.schema(schemas.PURCHASES)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", max_files)
-        .parquet(folder)
-    )
+def purchase_stream(
+    spark: SparkSession, folder: str, file_pattern: str = "purchases*.parquet", max_files: int | None = None
+) -> DataFrame:
+    """Stream of the purchase loads in ``folder``, each a file or a folder of part files.
+
+    ``max_files`` limits the files of one micro-batch; by default a batch takes all
+    that have arrived.
+    """
+    reader = spark.readStream.schema(schemas.PURCHASES)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_pattern}")
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
@@ -51,32 +52,43 @@ def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
 
-def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current table: per key, the row written by the latest micro-batch."""
-    changes = spark.read.parquet(path)
+def _latest(changes: DataFrame, keys: list[str]) -> DataFrame:
     cols = [c for c in changes.columns if c not in keys and c != "batch_id"]
     latest = F.max_by(F.struct(*cols), "batch_id")
     return changes.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col("_r." + c).alias(c) for c in cols])
 
 
+def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
+    """Current table: per key, the row written by the latest micro-batch."""
+    return _latest(spark.read.parquet(path), keys)
+
+
 # Purchase ingest ---------------------------------------------------------------------
 
 
+def _transactions(source: DataFrame) -> DataFrame:
+    """Streaming aggregate with one row per transaction, merged from all its deliveries."""
+    return (
+        source.where(F.col("customer_id").isNotNull())
+        .groupBy("transaction_id")
+        .agg(
+            F.min("customer_id").alias("customer_id"),
+            F.min("transaction_date").alias("transaction_date"),
+            F.min("amount").alias("amount"),
+            F.min("category").alias("category"),
+            F.min("discount_used").alias("discount_used"),
+            F.min("ingested_at").alias("first_ingested_at"),
+            F.count(F.lit(1)).cast("long").alias("deliveries"),
+        )
+    )
+
+
 def start_purchase_ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint_dir: str, trigger=None):
     """Start the clean-purchase stream and the guest quarantine stream."""
-    known = source.where(F.col("customer_id").isNotNull())
-    agg = known.groupBy("transaction_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("transaction_date").alias("transaction_date"),
-        F.min("amount").alias("amount"),
-        F.min("category").alias("category"),
-        F.min("discount_used").alias("discount_used"),
-        F.min("ingested_at").alias("first_ingested_at"),
-        F.count(F.lit(1)).cast("long").alias("deliveries"),
-    )
     trig = trigger or {"availableNow": True}
     q1 = (
-        agg.writeStream.outputMode("update")
+        _transactions(source)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/clean")
         .foreachBatch(lambda df, bid: _write_batch(df, f"{out_dir}/purchase_changes", bid))
         .trigger(**trig)
@@ -102,18 +114,38 @@ def clean_purchase_table(spark: SparkSession, out_dir: str) -> DataFrame:
 # Per-customer RFM metrics ---------------------------------------------------------------
 
 
+def _metrics_batch(out_dir: str):
+    """foreachBatch body: new totals of every customer that the batch touches.
+
+    The batch holds the merged state of each transaction it changed, so a later
+    delivery that fills in a missing amount replaces the earlier row. Batches after
+    this one are left out, which makes a replay give the same totals.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rows = batch.select("transaction_id", "customer_id", "transaction_date", "amount")
+        _write_batch(rows, f"{out_dir}/rfm_transactions", batch_id)
+        so_far = spark.read.parquet(f"{out_dir}/rfm_transactions").where(F.col("batch_id") <= batch_id)
+        touched = spark.read.parquet(f"{out_dir}/rfm_transactions/batch_id={batch_id}").select("customer_id").distinct()
+        merged = _latest(so_far.join(touched, "customer_id", "left_semi"), ["transaction_id"])
+        totals = merged.groupBy("customer_id").agg(
+            F.max("transaction_date").alias("last_purchase"),
+            F.count("transaction_id").cast("long").alias("frequency"),
+            F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("spend"),
+        )
+        _write_batch(totals, f"{out_dir}/rfm_changes", batch_id)
+
+    return run
+
+
 def start_rfm_metrics(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint_dir: str, trigger=None):
     """Start the per-customer metrics stream (re-deliveries counted once)."""
-    once = source.where(F.col("customer_id").isNotNull()).dropDuplicates(["transaction_id"])
-    agg = once.groupBy("customer_id").agg(
-        F.max("transaction_date").alias("last_purchase"),
-        F.count("transaction_id").cast("long").alias("frequency"),
-        F.coalesce(F.sum("amount"), F.lit(0).cast("decimal(28,2)")).alias("spend"),
-    )
     return [
-        agg.writeStream.outputMode("update")
+        _transactions(source)
+        .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/rfm")
-        .foreachBatch(lambda df, bid: _write_batch(df, f"{out_dir}/rfm_changes", bid))
+        .foreachBatch(_metrics_batch(out_dir))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     ]

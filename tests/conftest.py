@@ -9,13 +9,10 @@ from __future__ import annotations
 import os
 import tempfile
 
-import duckdb
 import pytest
 
 from churnlens.session import build_session
 
-TABLES = ("purchases", "customer_profiles", "engagement", "customer_archetypes")
-
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
@@ -37,11 +34,3 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

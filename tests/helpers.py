@@ -6,6 +6,10 @@ import datetime as dt
 import decimal
 import math
 
+import duckdb
+
+TABLES = ("purchases", "customer_profiles", "engagement", "customer_archetypes")
+
 
 def norm(v):
     if v is None:
@@ -48,3 +52,12 @@ def assert_same(df, con, sql: str, ordered: bool = False) -> None:
     assert len(a) == len(b), (len(a), len(b))
     for x, y in zip(a, b):
         assert x == y, (cols, x, y)
+
+
+def duck(folder: str):
+    """DuckDB connection with the input tables of a folder as views."""
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con

@@ -64,8 +64,8 @@ def planted(spark):
 def test_planted_signal(spark, planted, model_name):
     vocab = MD.vocabularies(MD.label_codes(planted))
     weights = {0: 1.0, 1: 1.0}
-    model = MD.fit_pipeline(planted, planted, vocab, model_name, weights, CFG)
-    scored = MD.churn_probability(model, planted)
+    model = MD.fit_pipelines(planted, planted, vocab, {model_name: weights}, CFG)[model_name]
+    scored = MD.with_probability(model, planted)
     p = [r.churn_probability for r in scored.collect()]
     assert all(0.0 <= x <= 1.0 for x in p)
     auc = EV.roc_auc(scored, "churned", "churn_probability").first().roc_auc
@@ -77,11 +77,11 @@ def test_planted_signal(spark, planted, model_name):
 
     path = tempfile.mkdtemp(prefix="run-model-") + "/m"
     model.write().overwrite().save(path)
-    again = MD.churn_probability(PipelineModel.load(path), planted)
+    again = MD.with_probability(PipelineModel.load(path), planted)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
 
     unseen = planted.limit(5).withColumn("region", F.lit("Atlantis"))
-    assert MD.churn_probability(model, unseen).count() == 5
+    assert MD.with_probability(model, unseen).count() == 5
 
 
 def test_codes_in_code_point_order(spark, planted):

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import duck
-from helpers import assert_same
+from helpers import assert_same, duck
 
 from churnlens.operators import features as FT
 from churnlens.operators import history as HS
@@ -42,24 +41,19 @@ CASES = [
     ("class_weights", jobs.class_weights, SP.CLASS_WEIGHTS_SQL),
     ("monthly_segment_history", jobs.monthly_segment_history, HS.MONTHLY_SEGMENT_HISTORY_SQL),
     ("segment_migration", jobs.segment_migration, HS.SEGMENT_MIGRATION_SQL),
+    ("segment_revenue_trend", jobs.segment_revenue_trend, HS.SEGMENT_REVENUE_TREND_SQL),
+    ("churn_rate_by_month_end", jobs.churn_rate_by_month_end, HS.CHURN_RATE_BY_MONTH_END_SQL),
+    ("cohort_retention", jobs.cohort_retention, HS.COHORT_RETENTION_SQL),
+    ("value_tier_crosstab", jobs.value_tier_crosstab, RP.VALUE_TIER_CROSSTAB_SQL),
     ("streaming_purchase_ingest", ST.purchase_ingest_job, IN.PURCHASES_INGEST_SQL),
     ("streaming_rfm_metrics", ST.rfm_metrics_job, rfm.RFM_METRICS_SQL),
     ("streaming_ingest_lag_monitor", ST.ingest_lag_job, ST.INGEST_LAG_SQL),
 ]
 
 
-# The odd tables hold re-deliveries whose business columns differ. The batch
-# jobs resolve them by taking the smallest value per transaction; the
-# streaming metrics keep the first delivery that arrives, so that one query is
-# checked on the tables where deliveries agree.
-FIRST_ARRIVAL = {"streaming_rfm_metrics"}
-
-
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
-    if folder == "odd" and name in FIRST_ARRIVAL:
-        pytest.skip("deliveries of one transaction differ in the odd tables")
     path = f"{data_root}/{folder}"
     assert_same(job(spark, path), duck(path), sql)
 

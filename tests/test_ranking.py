@@ -43,10 +43,7 @@ def test_positions_within_groups(spark):
     assert (merged["n"] == merged["n_want"]).all()
 
 
-@pytest.mark.parametrize("small", [True, False])
-def test_tie_rank(spark, monkeypatch, small):
-    if not small:
-        monkeypatch.setattr(ranking, "SMALL_HISTOGRAM_ROWS", 0)
+def test_tie_rank(spark):
     df, pdf = _frame(spark)
     got = ranking.with_tie_rank(df, "v", rank="r", group_size="n").toPandas().set_index("id")
     want = pdf.set_index("id")["v"].rank(method="min").astype(int)
@@ -54,8 +51,7 @@ def test_tie_rank(spark, monkeypatch, small):
     assert set(got["n"]) == {len(pdf)}
 
 
-def test_prefix_sums_large_path(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SMALL_HISTOGRAM_ROWS", 0)
+def test_prefix_sums(spark):
     rows = [(g, v, v % 7) for g in ("x", "y") for v in range(500)]
     df = spark.createDataFrame(rows, "g string, v long, w long")
     got = ranking.with_prefix_sums(df, ["v"], ["w"], ["g"]).toPandas()

@@ -5,8 +5,7 @@ from __future__ import annotations
 import shutil
 import tempfile
 
-from conftest import duck
-from helpers import assert_same
+from helpers import assert_same, duck
 
 from churnlens.operators import ingest as IN
 from churnlens.operators import rfm
