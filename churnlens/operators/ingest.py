@@ -58,23 +58,6 @@ def clean_purchases(purchases: DataFrame) -> DataFrame:
     )
 
 
-def merge_purchase_batch(current: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Fold a batch of clean purchase rows into the clean table (idempotent
-    only for batches whose deliveries were not counted before)."""
-    if current is None:
-        return batch
-    both = current.unionByName(batch)
-    return both.groupBy("transaction_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("transaction_date").alias("transaction_date"),
-        F.min("amount").alias("amount"),
-        F.min("category").alias("category"),
-        F.min("discount_used").alias("discount_used"),
-        F.min("first_ingested_at").alias("first_ingested_at"),
-        F.sum("deliveries").cast("long").alias("deliveries"),
-    ).select(*CLEAN_PURCHASE_COLUMNS)
-
-
 def guest_quarantine(purchases: DataFrame) -> DataFrame:
     """Guest rows (no customer), tagged with the reason."""
     return purchases.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("guest"))

@@ -55,3 +55,9 @@ def test_streams_survive_restart(spark, data_root):
     assert_same(ST.clean_purchase_table(spark, out), con, IN.PURCHASES_INGEST_SQL)
     assert_same(ST.rfm_metrics_table(spark, out), con, rfm.RFM_METRICS_SQL)
     assert_same(ST.ingest_lag_table(spark, out), con, ST.INGEST_LAG_SQL)
+
+
+def test_tables_may_be_folders_of_part_files(spark, data_root, tmp_path):
+    raw = spark.read.parquet(f"{data_root}/odd/purchases.parquet")
+    raw.repartition(3).write.parquet(f"{tmp_path}/purchases.parquet")
+    assert_same(ST.rfm_metrics_job(spark, str(tmp_path)), duck(f"{data_root}/odd"), rfm.RFM_METRICS_SQL)
