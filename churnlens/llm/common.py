@@ -93,10 +93,14 @@ def attach(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> Da
     )
 
 
-def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``, each once; a null id matches a null id."""
-    ids = ids.select(F.col("doc_id").alias("__kept_id"))
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["__kept_id"]), "left_semi").dropDuplicates(["doc_id"])
+def only_kept(docs: DataFrame, kept: DataFrame, content: Column) -> DataFrame:
+    """The documents that ``kept`` names by ``doc_id`` and ``content`` (a hash of the
+    text, given for ``docs`` as a column), each once. The hash tells documents apart
+    that share an id or have none."""
+    kept = kept.select(F.col("doc_id").alias("__kept_id"), F.col("content").alias("__kept_content"))
+    rows = docs.withColumn("__content", content)
+    same = rows["doc_id"].eqNullSafe(kept["__kept_id"]) & (rows["__content"] == kept["__kept_content"])
+    return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__content"]).drop("__content")
 
 
 def components(edges: DataFrame) -> DataFrame:

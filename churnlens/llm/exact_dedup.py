@@ -10,7 +10,8 @@ the texts of both sides are compared byte by byte before they count as equal.
 
 Null texts count as empty. Of equal texts the smallest ``doc_id`` stays; rows
 that repeat the kept ``doc_id`` are all marked as kept. Null ids stay only where
-the whole group has none. Other columns of the input are ignored.
+the whole group has none. Different texts may share an id. Other columns of the
+input are ignored.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import fuse_filter
-from .common import attach, collapsed_text, only_ids, read, stored
+from .common import attach, collapsed_text, only_kept, read, stored
 
 # Digests that share one filter; a shard must fit in a task.
 SHARD_KEYS = 50_000
@@ -105,11 +106,10 @@ def known_texts(incoming: DataFrame, documents: DataFrame, snapshot: Snapshot) -
         .join(snapshot.entries, "text_sha256"),
         "candidate-copies",
     )
-    text = collapsed_text().alias("text")
-    new = pairs.select("text_sha256", F.col("new_id").alias("doc_id")).join(documents.select("doc_id", text), "doc_id")
-    old = pairs.select("text_sha256", F.col("keep_id").alias("doc_id")).join(
-        snapshot.documents.select("doc_id", text), "doc_id"
-    )
+    columns = ["doc_id", F.sha2(collapsed_text(), 256).alias("text_sha256"), collapsed_text().alias("text")]
+    key = ["doc_id", "text_sha256"]
+    new = pairs.select(F.col("new_id").alias("doc_id"), "text_sha256").join(documents.select(*columns), key)
+    old = pairs.select(F.col("keep_id").alias("doc_id"), "text_sha256").join(snapshot.documents.select(*columns), key)
     equal = (
         new.unionByName(old)
         .groupBy("text_sha256")
@@ -164,7 +164,8 @@ def deduplicate(docs: DataFrame) -> DataFrame:
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The documents that stay, with their own columns."""
-    return only_ids(docs, deduplicate(docs).where("kept"))
+    kept = deduplicate(docs).where("kept").select("doc_id", F.col("text_sha256").alias("content"))
+    return only_kept(docs, kept, F.sha2(collapsed_text(), 256))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

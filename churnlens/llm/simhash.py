@@ -17,8 +17,8 @@ most two bits apart have a common value at most one bit from both, and everythin
 within one bit of a value is linked anyway.
 
 Null texts count as empty; a text without words has fingerprint zero and is linked
-like any other. Documents without ``doc_id`` belong to the component of their
-fingerprint. Repeated rows stay repeated; other columns are ignored.
+like any other. Documents without ``doc_id`` are linked too, and a component of such
+documents alone has a null id. Repeated rows stay repeated; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -28,11 +28,11 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .common import attach, components, only_ids, read, stored, text_or_empty
+from .common import attach, components, only_kept, read, stored, text_or_empty
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -59,15 +59,20 @@ def fingerprint(text: str, width: int = SHINGLE_WORDS) -> bytes:
     return np.packbits(2 * bits.sum(0, dtype=np.int64) > len(hashes)).tobytes()
 
 
+def content_hash() -> Column:
+    return F.xxhash64(text_or_empty())
+
+
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id`` and the fingerprint as a signed 64-bit number."""
+    """``doc_id``, a hash of the text (``content``) and the fingerprint as a signed 64-bit number."""
 
     def made(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             prints = b"".join(fingerprint(t, width) for t in rows["text"])
-            yield pd.DataFrame({"doc_id": rows["doc_id"], "print": np.frombuffer(prints, ">i8").astype(np.int64)})
+            yield rows[["doc_id", "content"]].assign(print=np.frombuffer(prints, ">i8").astype(np.int64))
 
-    return docs.select("doc_id", text_or_empty().alias("text")).mapInPandas(made, "doc_id long, print long")
+    texts = docs.select("doc_id", content_hash().alias("content"), text_or_empty().alias("text"))
+    return texts.mapInPandas(made, "doc_id long, content long, print long")
 
 
 def _remainder(words: np.ndarray) -> np.ndarray:
@@ -118,55 +123,62 @@ def _keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def links(distinct: DataFrame) -> DataFrame:
     """Edges ``a``, ``b`` that connect all fingerprints at most two bits apart.
 
-    ``distinct`` has one row per fingerprint: ``print`` and ``id``, by which the
-    edges name it.
+    ``distinct`` has each fingerprint once, in ``print``.
     """
-    keyed = stored(distinct.select("id", "print").mapInPandas(_keyed, "id long, print long, key long"), "fuzzy-keys")
+    keyed = stored(distinct.select("print").mapInPandas(_keyed, "print long, key long"), "fuzzy-keys")
     sizes = stored(keyed.groupBy("key").count().where("count > 1"), "fuzzy-key-sizes")
-    member = F.struct("print", "id")
     near = F.expr(
-        "flatten(transform(l, x -> transform(filter(l, y -> y.id < x.id and bit_count(x.print ^ y.print) <= "
-        f"{MAX_BITS}), y -> struct(x.id as a, y.id as b))))"
+        f"flatten(transform(l, x -> transform(filter(l, y -> y < x and bit_count(x ^ y) <= {MAX_BITS}), "
+        "y -> struct(x as a, y as b))))"
     )
     small = (
         keyed.join(sizes.where(f"count <= {CROWD}").select("key"), "key")
         .groupBy("key")
-        .agg(F.collect_list(member).alias("l"))
+        .agg(F.collect_list("print").alias("l"))
         .select(F.explode(near).alias("edge"))
         .select("edge.a", "edge.b")
     )
-    crowded = keyed.join(sizes.where(f"count > {CROWD}").select("key"), "key", "left_semi").select("id", "print").distinct()
+    crowded = keyed.join(sizes.where(f"count > {CROWD}").select("key"), "key", "left_semi").select("print").distinct()
     centre = F.expr("explode(concat(array(print), transform(sequence(0, 63), i -> print ^ shiftleft(1L, i))))")
     large = (
-        crowded.select("id", centre.alias("centre"))
+        crowded.select("print", centre.alias("centre"))
         .groupBy("centre")
-        .agg(F.array_sort(F.collect_list("id")).alias("l"))  # at most 65 are so near to one value
+        .agg(F.array_sort(F.collect_list("print")).alias("l"))  # at most 65 are so near to one value
         .where("size(l) > 1")
         .select(F.explode(F.expr("slice(l, 2, size(l))")).alias("a"), F.col("l")[0].alias("b"))
     )
     return small.unionByName(large).distinct()
 
 
+def _with_components(rows: DataFrame) -> DataFrame:
+    """Stored ``rows`` with their component: its smallest fingerprint (``root``) and
+    smallest ``doc_id`` (``component_id``)."""
+    distinct = stored(rows.groupBy("print").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "distinct-fingerprints")
+    joined = components(links(distinct)).withColumnsRenamed({"node": "print", "component": "root"})
+    rooted = stored(
+        distinct.join(joined, "print", "left").withColumn("root", F.coalesce("root", "print")), "fingerprint-components"
+    )
+    smallest = stored(
+        rooted.groupBy("root").agg(F.min("id").alias("component_id"), F.count("*").alias("prints")), "component-ids"
+    )
+    named = stored(attach(rooted.drop("id"), smallest, ["root"], "prints").drop("prints"), "named-fingerprints")
+    return attach(rows, named, ["print"], "copies").drop("copies")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Component of every document: doc_id, fingerprint (hex) and component_id,
     the smallest ``doc_id`` that links lead to."""
-    rows = stored(fingerprints(docs), "fingerprints")
-    distinct = stored(rows.groupBy("print").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")), "distinct-fingerprints")
-    joined = components(links(distinct.where("id is not null")))
-    named = stored(
-        distinct.join(joined, distinct["id"] == joined["node"], "left").select(
-            "print", "copies", F.coalesce("component", "id").alias("component_id")
-        ),
-        "fingerprint-components",
-    )
-    return attach(rows, named, ["print"], "copies").select(
+    return _with_components(stored(fingerprints(docs), "fingerprints")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """One document of every group of near duplicates, with its own columns."""
-    return only_ids(docs, near_duplicates(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    rows = _with_components(stored(fingerprints(docs), "fingerprints"))
+    first = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+    kept = first.groupBy("root").agg(F.min(F.struct("doc_id", "content")).alias("row")).select("row.*")
+    return only_kept(docs, kept, content_hash())
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:

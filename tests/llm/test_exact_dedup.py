@@ -8,6 +8,7 @@ import re
 import numpy as np
 import pytest
 import rows as R
+from pyspark.sql import functions as F
 
 from churnlens.llm import exact_dedup, fuse_filter
 
@@ -37,6 +38,16 @@ def test_distinct_documents_keep_their_columns(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 4]
 
 
+def test_documents_that_share_an_id_or_have_none(spark):
+    texts = ["a", "b", "c", "a", "d", "e", "e", "f"]
+    ids = "case when doc_id < 2 then 1 when doc_id in (2, 3) then 9 when doc_id < 7 then null else 10 end"
+    docs = R.table(spark, texts).withColumn("doc_id", F.expr(ids))
+    got = {r["text_sha256"]: (r["keep_id"], r["group_size"]) for r in exact_dedup.deduplicate(docs).collect()}
+    expected = {"a": (1, 2), "b": (1, 1), "c": (9, 1), "d": (None, 1), "e": (None, 2), "f": (10, 1)}
+    assert got == {hashlib.sha256(t.encode()).hexdigest(): found for t, found in expected.items()}
+    assert sorted(r["text"] for r in exact_dedup.distinct_documents(docs).collect()) == sorted(set(texts))
+
+
 def test_empty_table(spark):
     assert exact_dedup.deduplicate(R.table(spark, [])).count() == 0
 

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import rows as R
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from churnlens.llm import simhash
@@ -54,9 +55,10 @@ def test_links_reach_everything_within_two_bits(spark):
     prints += [centres[0] ^ (1 << a) ^ (1 << b) for a in range(20) for b in range(a) if a % 3]
     prints = sorted(set(prints))
     signed = np.array(prints, np.uint64).astype(np.int64).tolist()
-    edges = simhash.links(spark.createDataFrame(list(enumerate(signed)), "id long, print long"))
+    edges = simhash.links(spark.createDataFrame([(p,) for p in signed], "print long"))
     names = {r["node"]: r["component"] for r in simhash.components(edges).collect()}
-    assert [names.get(i, i) for i in range(len(prints))] == plain_components(prints)
+    first: dict[int, int] = {}
+    assert [first.setdefault(names.get(p, p), i) for i, p in enumerate(signed)] == plain_components(prints)
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -66,5 +68,11 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(r["doc_id"] for r in kept.collect()) == [0, 2, 4]
 
 
+def test_documents_that_share_an_id_or_have_none(spark):
+    texts = ["a b c d", "e f g h i", "a b c d", "j k l m n o", "a b c d", "p q r s t"]
+    docs = R.table(spark, texts).withColumn("doc_id", F.expr("case when doc_id < 3 then 7 when doc_id < 5 then null else 9 end"))
+    assert sorted(r["text"] for r in simhash.one_of_each(docs).collect()) == sorted(set(texts))
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(R.table(spark, [])).count() == 0
