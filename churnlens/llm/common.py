@@ -54,6 +54,11 @@ def collapsed_text(column: str = "text") -> Column:
     return F.regexp_replace(text_or_empty(column), SPACE_RUN, " ")
 
 
+def content_hash(column: str = "text") -> Column:
+    """A 64-bit hash of the text as it is."""
+    return F.xxhash64(text_or_empty(column))
+
+
 def word_count(column: str = "text") -> Column:
     return F.regexp_count(text_or_empty(column), F.lit(WORD)).cast("long")
 
@@ -93,12 +98,12 @@ def attach(rows: DataFrame, groups: DataFrame, keys: list[str], size: str) -> Da
     )
 
 
-def only_kept(docs: DataFrame, kept: DataFrame, content: Column) -> DataFrame:
-    """The documents that ``kept`` names by ``doc_id`` and ``content`` (a hash of the
-    text, given for ``docs`` as a column), each once. The hash tells documents apart
-    that share an id or have none."""
+def only_kept(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents that ``kept`` names by ``doc_id`` and ``content`` (their
+    ``content_hash``), each once. The hash tells documents apart that share an id or
+    have none."""
     kept = kept.select(F.col("doc_id").alias("__kept_id"), F.col("content").alias("__kept_content"))
-    rows = docs.withColumn("__content", content)
+    rows = docs.withColumn("__content", content_hash())
     same = rows["doc_id"].eqNullSafe(kept["__kept_id"]) & (rows["__content"] == kept["__kept_content"])
     return rows.join(kept, same, "left_semi").dropDuplicates(["doc_id", "__content"]).drop("__content")
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import fuse_filter
-from .common import attach, collapsed_text, only_kept, read, stored
+from .common import attach, collapsed_text, content_hash, only_kept, read, stored, text_or_empty
 
 # Digests that share one filter; a shard must fit in a task.
 SHARD_KEYS = 50_000
@@ -34,7 +34,7 @@ FILTER_SCHEMA = "shard long, seed long, segment long, segments long, table binar
 
 @dataclass
 class Snapshot:
-    """Distinct texts already accepted: ``entries`` (text_sha256, keep_id,
+    """Distinct texts already accepted: ``entries`` (text_sha256, keep_id, content,
     copies), ``filters`` (one row per shard) and the documents behind them."""
 
     entries: DataFrame
@@ -44,13 +44,18 @@ class Snapshot:
 
 
 def digests(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the SHA-256 of the collapsed text, in lower-case hex."""
-    return docs.select("doc_id", F.sha2(collapsed_text(), 256).alias("text_sha256"))
+    """``doc_id``, the SHA-256 of the collapsed text in lower-case hex, and ``content``,
+    a quick hash of the text as it is, which tells documents with the same id apart."""
+    return docs.select("doc_id", F.sha2(collapsed_text(), 256).alias("text_sha256"), content_hash().alias("content"))
 
 
 def groups(digested: DataFrame) -> DataFrame:
     """One row per distinct digest: the document that stays and the copies."""
-    return digested.groupBy("text_sha256").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("copies"))
+    return digested.groupBy("text_sha256").agg(
+        F.min("doc_id").alias("keep_id"),
+        F.coalesce(F.min_by("content", "doc_id"), F.min("content")).alias("content"),
+        F.count("*").alias("copies"),
+    )
 
 
 def _with_shard(entries: DataFrame, shards: int) -> DataFrame:
@@ -78,13 +83,16 @@ def build_snapshot(documents: DataFrame, entries: DataFrame, shards: int) -> Sna
     return Snapshot(entries, filters, documents, shards)
 
 
+GROUP = ["text_sha256", "keep_id", "content", "copies"]
+
+
 def _possible(incoming: pd.DataFrame, filters: pd.DataFrame) -> pd.DataFrame:
     if incoming.empty or filters.empty:
-        return incoming.iloc[:0][["text_sha256", "keep_id", "copies"]]
+        return incoming.iloc[:0][GROUP]
     f = filters.iloc[0]
     seed, segment, segments = (int(f[c]) for c in ("seed", "segment", "segments"))
     known = fuse_filter.FuseFilter(seed, segment, segments, np.frombuffer(f["table"], np.uint8))
-    return incoming[known.contains(incoming["key"].to_numpy())][["text_sha256", "keep_id", "copies"]]
+    return incoming[known.contains(incoming["key"].to_numpy())][GROUP]
 
 
 def screened(incoming: DataFrame, snapshot: Snapshot) -> DataFrame:
@@ -93,25 +101,26 @@ def screened(incoming: DataFrame, snapshot: Snapshot) -> DataFrame:
     return (
         keyed.groupBy("shard")
         .cogroup(snapshot.filters.groupBy("shard"))
-        .applyInPandas(_possible, "text_sha256 string, keep_id long, copies long")
+        .applyInPandas(_possible, "text_sha256 string, keep_id long, content long, copies long")
     )
 
 
 def known_texts(incoming: DataFrame, documents: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Incoming groups whose text the snapshot holds, compared byte by byte:
-    text_sha256, keep_id (the snapshot's document), stored and new copies."""
+    text_sha256, keep_id and content (the snapshot's document), stored and new copies."""
     pairs = stored(
         screened(incoming, snapshot)
-        .withColumnsRenamed({"keep_id": "new_id", "copies": "new_copies"})
+        .withColumnsRenamed({"keep_id": "new_id", "content": "new_content", "copies": "new_copies"})
         .join(snapshot.entries, "text_sha256"),
         "candidate-copies",
     )
-    columns = ["doc_id", F.sha2(collapsed_text(), 256).alias("text_sha256"), collapsed_text().alias("text")]
-    key = ["doc_id", "text_sha256"]
-    new = pairs.select(F.col("new_id").alias("doc_id"), "text_sha256").join(documents.select(*columns), key)
-    old = pairs.select(F.col("keep_id").alias("doc_id"), "text_sha256").join(snapshot.documents.select(*columns), key)
+    columns, key = ["doc_id", content_hash().alias("content"), text_or_empty().alias("text")], ["doc_id", "content"]
+    new = pairs.select(F.col("new_id").alias("doc_id"), F.col("new_content").alias("content"), "text_sha256")
+    old = pairs.select(F.col("keep_id").alias("doc_id"), "content", "text_sha256")
     equal = (
-        new.unionByName(old)
+        new.join(documents.select(*columns), key)
+        .unionByName(old.join(snapshot.documents.select(*columns), key))
+        .select("text_sha256", collapsed_text().alias("text"))
         .groupBy("text_sha256")
         .agg(F.min("text").alias("low"), F.max("text").alias("high"))
         .where("low = high")
@@ -120,23 +129,24 @@ def known_texts(incoming: DataFrame, documents: DataFrame, snapshot: Snapshot) -
     return pairs.join(equal, "text_sha256")
 
 
-def deduplicate(docs: DataFrame) -> DataFrame:
-    """Which documents stay: doc_id, keep_id, group_size, kept, text_sha256.
+def merged_groups(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The digests of all documents, and for each digest in the snapshot and in the
+    batch the document that stays (keep_id, content) and the size of the whole group.
 
     The older half of the documents by id forms the snapshot, the newer half
     arrives as a batch, so a text in both keeps its older document.
     """
-    rows = digests(docs)
     middle = docs.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
-    rows = rows.withColumn("incoming", F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(True)))
-    rows = stored(rows, "text-digests")
+    incoming = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(True))
+    rows = stored(digests(docs).withColumn("incoming", incoming), "text-digests")
     old = stored(groups(rows.where("not incoming")), "snapshot-entries")
     new = stored(groups(rows.where("incoming")), "incoming-groups")
     shards = max(MIN_SHARDS, -(-max(old.count(), new.count()) // SHARD_KEYS))
-    snapshot = build_snapshot(docs, old, shards)
     both = stored(
-        known_texts(new, docs, snapshot).select(
-            "text_sha256", F.col("keep_id").alias("known_id"), (F.col("copies") + F.col("new_copies")).alias("all_copies")
+        known_texts(new, docs, build_snapshot(docs, old, shards)).select(
+            "text_sha256",
+            F.struct("keep_id", "content").alias("known"),
+            (F.col("copies") + F.col("new_copies")).alias("all_copies"),
         ),
         "known-texts",
     )
@@ -144,16 +154,17 @@ def deduplicate(docs: DataFrame) -> DataFrame:
         old.withColumn("incoming", F.lit(False))
         .unionByName(new.withColumn("incoming", F.lit(True)))
         .join(both, "text_sha256", "left")
-        .select(
-            "text_sha256",
-            "incoming",
-            "copies",
-            F.coalesce("known_id", "keep_id").alias("keep_id"),
-            F.coalesce("all_copies", "copies").alias("group_size"),
-        ),
+        .withColumn("stays", F.coalesce("known", F.struct("keep_id", "content")))
+        .select("text_sha256", "incoming", "copies", "stays.*", F.coalesce("all_copies", "copies").alias("group_size")),
         "text-groups",
     )
-    return attach(rows, merged, ["text_sha256", "incoming"], "copies").select(
+    return rows, merged
+
+
+def deduplicate(docs: DataFrame) -> DataFrame:
+    """Which documents stay: doc_id, keep_id, group_size, kept, text_sha256."""
+    rows, merged = merged_groups(docs)
+    return attach(rows.drop("content"), merged, ["text_sha256", "incoming"], "copies").select(
         "doc_id",
         "keep_id",
         "group_size",
@@ -163,9 +174,8 @@ def deduplicate(docs: DataFrame) -> DataFrame:
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with their own columns."""
-    kept = deduplicate(docs).where("kept").select("doc_id", F.col("text_sha256").alias("content"))
-    return only_kept(docs, kept, F.sha2(collapsed_text(), 256))
+    """One document of each group with the same text, with its own columns."""
+    return only_kept(docs, merged_groups(docs)[1].withColumnRenamed("keep_id", "doc_id"))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,11 +28,11 @@ from itertools import accumulate
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from .common import attach, components, only_kept, read, stored, text_or_empty
+from .common import attach, components, content_hash, only_kept, read, stored, text_or_empty
 
 SHINGLE_WORDS = 3
 HASH_SEED = 42
@@ -59,10 +59,6 @@ def fingerprint(text: str, width: int = SHINGLE_WORDS) -> bytes:
     return np.packbits(2 * bits.sum(0, dtype=np.int64) > len(hashes)).tobytes()
 
 
-def content_hash() -> Column:
-    return F.xxhash64(text_or_empty())
-
-
 def fingerprints(docs: DataFrame, width: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, a hash of the text (``content``) and the fingerprint as a signed 64-bit number."""
 
@@ -178,7 +174,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     rows = _with_components(stored(fingerprints(docs), "fingerprints"))
     first = rows.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
     kept = first.groupBy("root").agg(F.min(F.struct("doc_id", "content")).alias("row")).select("row.*")
-    return only_kept(docs, kept, content_hash())
+    return only_kept(docs, kept)
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
