@@ -6,8 +6,8 @@ its plus sign, an address with spaces around the sign), are the labelled spans t
 train the tagger: a bidirectional LSTM over characters whose scores feed a CRF with
 learned transitions between tags, all in numpy.
 
-All four kinds contain a digit or an at sign, so only the surroundings of such
-characters go through the tagger. They are cut into overlapping windows; where two
+All four kinds contain a digit, an at sign or "(at)", so only the surroundings of
+these go through the tagger. They are cut into overlapping windows; where two
 windows overlap, each character takes its tag from the one that shows more of both its
 sides. Spans of the tagger are added where no pattern matched and the digits suffice
 for the kind; matches of the patterns always stay.
@@ -40,7 +40,9 @@ _MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_HINT = re.compile(r"[0-9@]")
+# Digits, at signs or "(at)": every span of any kind has one. A single set in front keeps the search fast.
+_HINT = re.compile(r"[0-9@(](?:(?<=[0-9@])[0-9@]*|at\))")
+_ADDRESS = re.compile(r"[A-Za-z0-9] ?(@|\(at\)) ?[A-Za-z0-9-]+\.[A-Za-z]")
 
 Span = tuple[str, int, int]
 
@@ -84,9 +86,9 @@ WINDOW, STRIDE, MARGIN = 72, 36, 16
 
 
 def windows(text: str) -> list[tuple[int, int]]:
-    """Overlapping windows over all surroundings of digits and at signs."""
+    """Overlapping windows over all surroundings of digits, at signs and "(at)"."""
     areas: list[list[int]] = []
-    for match in re.finditer(r"[0-9@]+", text):
+    for match in _HINT.finditer(text):
         start, end = max(match.start() - MARGIN, 0), min(match.end() + MARGIN, len(text))
         if areas and start <= areas[-1][1]:
             areas[-1][1] = end
@@ -285,13 +287,22 @@ def rewritten(text: str, spans: list[Span]) -> tuple[str, list[Span]]:
     return "".join(parts) + text[end:], out
 
 
+def _untagged(text: str, spans: list[Span]) -> list[int]:
+    """Places of addresses outside the spans, in forms that the patterns miss."""
+    if "@" not in text and "(at)" not in text:
+        return []
+    return [m.start() for m in _ADDRESS.finditer(text) if not any(a <= m.start() < b for _, a, b in spans)]
+
+
 def _examples(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for rows in batches:
         chars, wanted = [], []
         for text in rows["text"]:
             spans = pattern_spans(text)
             for version, known in ((text, spans), rewritten(text, spans)) if spans else ((text, spans),):
-                places = windows(version)
+                # Untagged addresses would teach the tagger to pass over them.
+                missed = _untagged(version, known)
+                places = [(a, b) for a, b in windows(version) if not any(a - WINDOW < at < b + WINDOW for at in missed)]
                 chars += [c.astype(np.uint8).tobytes() for c in padded(version, places)]
                 wanted += [tags(known, *place).astype(np.uint8).tobytes() for place in places]
         yield pd.DataFrame({"chars": chars, "wanted": wanted})
@@ -301,7 +312,7 @@ def learned(docs: DataFrame) -> Tagger | None:
     """Tagger trained on what the patterns find in a sample of the documents."""
     share = min(1.0, SAMPLE_DOCS / max(docs.count(), 1))
     hashed = F.pmod(F.xxhash64("text", F.lit(29)), F.lit(1_000_000))
-    sample = docs.select(text_or_empty().alias("text")).where(hashed < int(share * 1_000_000)).where(F.col("text").rlike("[0-9@]"))
+    sample = docs.select(text_or_empty().alias("text")).where(hashed < int(share * 1_000_000)).where(F.col("text").rlike(_HINT.pattern))
     # Equal windows teach nothing new, and the order by hash is the same however rows are spread.
     found = (
         sample.mapInPandas(_examples, "chars binary, wanted binary")
@@ -346,7 +357,7 @@ def plausible(text: str, span: Span) -> bool:
     part = text[span[1] : span[2]]
     digits = sum(c in "0123456789" for c in part)
     if span[0] == "email":
-        return bool(re.search(r"[A-Za-z0-9] ?(@|\(at\)) ?[A-Za-z0-9-]+\.[A-Za-z]", part))
+        return bool(_ADDRESS.search(part))
     if span[0] == "ip":
         return bool(_IP.fullmatch(part)) and all(int(p[-4:]) <= 255 for p in part.split("."))
     return 7 <= digits <= 15 if span[0] == "phone" else 16 <= digits <= 19 and passes_luhn(re.sub("[^0-9]", "", part))

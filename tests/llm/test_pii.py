@@ -91,6 +91,26 @@ def test_tagger_adds_to_the_patterns(spark):
         assert written in rows[i]["spans"]
 
 
+def test_addresses_without_digits_or_at_signs(spark):
+    rng = random.Random(4)
+
+    def name() -> str:
+        return "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(3, 7)))
+
+    def among_words(address: str, i: int) -> str:
+        return " ".join(re.sub("[0-9]", "", w) for w in [*R.words(15, i), address, *R.words(15, i + 1)])
+
+    texts = [among_words(f"{name()}@{name()}.{rng.choice(['com', 'org'])}", i) for i in range(500)]
+    # Many more of the other form, which nothing tags: they must not teach the tagger to pass over it.
+    addresses = [f"{name()}(at){name()}.{rng.choice(['com', 'org'])}" for _ in range(1000)]
+    texts += [among_words(a, i) for i, a in enumerate(addresses, 600)]
+    assert not any(c.isdigit() for t in texts for c in t)
+    docs = R.table(spark, texts)
+    rows = {r["doc_id"]: r["spans"] for r in pii.found_in(docs, pii.learned(docs)).collect()}
+    whole = [f"email:{texts[i].index(a)}:{texts[i].index(a) + len(a)}" == rows[i] for i, a in enumerate(addresses, 500)]
+    assert np.mean(whole) > 0.9
+
+
 def test_without_matches_the_patterns_work_alone(spark):
     assert pii.learned(R.table(spark, ["nothing here", None])) is None
     assert pii.found_in(R.table(spark, []), None).count() == 0
