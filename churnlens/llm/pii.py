@@ -36,6 +36,7 @@ SAMPLE_DOCS = 30_000
 TRAINING_WINDOWS = 2_500
 
 _MAIL_NAME = re.compile(r"[A-Za-z0-9._%+-]")
+_WORD = re.compile(r"[A-Za-z0-9._%+-]*")
 _MAIL_HOST = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
@@ -85,13 +86,30 @@ def pattern_spans(text: str) -> list[Span]:
 WINDOW, STRIDE, MARGIN = 72, 36, 16
 
 
+def _with_words(text: str, backwards: str, start: int, end: int) -> tuple[int, int]:
+    """The sign at these places with the words on both sides, each up to one space away."""
+    before, after = len(text) - start, end
+    before += backwards.startswith(" ", before)
+    after += text.startswith(" ", after)
+    return len(text) - _WORD.match(backwards, before).end(), _WORD.match(text, after).end()
+
+
 def windows(text: str) -> list[tuple[int, int]]:
-    """Overlapping windows over all surroundings of digits, at signs and "(at)"."""
+    """Overlapping windows over all surroundings of digits, at signs and "(at)".
+
+    Those of a sign begin beyond the words beside it, so an address lies inside as a whole.
+    """
     areas: list[list[int]] = []
+    backwards = text[::-1] if "@" in text or "(at)" in text else ""
     for match in _HINT.finditer(text):
-        start, end = max(match.start() - MARGIN, 0), min(match.end() + MARGIN, len(text))
+        start, end = match.span()
+        if not match[0].isdigit():
+            start, end = _with_words(text, backwards, start, end)
+        start, end = max(start - MARGIN, 0), min(end + MARGIN, len(text))
+        while areas and start <= areas[-1][0]:
+            end = max(end, areas.pop()[1])
         if areas and start <= areas[-1][1]:
-            areas[-1][1] = end
+            areas[-1][1] = max(areas[-1][1], end)
         else:
             areas.append([start, end])
     return [

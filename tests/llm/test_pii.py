@@ -111,6 +111,36 @@ def test_addresses_without_digits_or_at_signs(spark):
     assert np.mean(whole) > 0.9
 
 
+def test_windows_hold_whole_addresses():
+    long = "x" * 90
+    for address in ("jane @ mail.example.com", "maximilian.mustermann @ example.org", f"{long}.1{long}(at)3{long}.{long}.com"):
+        text = f"please write to {address} or call"
+        start = text.index(address)
+        covered = {i for a, b in pii.windows(text) for i in range(a, b)}
+        assert covered >= set(range(start - 16, start + len(address) + 8)), address
+        assert all(b - a <= pii.WINDOW for a, b in pii.windows(text))
+
+
+def test_spaced_addresses_are_found_whole(spark):
+    rng = random.Random(5)
+
+    def word(low: int, high: int) -> str:
+        return "".join(rng.choices("abcdefghijklmnoprstuvw", k=rng.randint(low, high)))
+
+    def parts() -> tuple[str, str]:
+        return f"{word(4, 10)}.{word(4, 12)}", f"{word(3, 8)}.{word(5, 9)}-{word(4, 8)}.{rng.choice(['com', 'org'])}"
+
+    def among_words(address: str, i: int) -> str:
+        return " ".join([*R.words(15, i), address, *R.words(15, i + 1)])
+
+    tagger = pii.learned(R.table(spark, [among_words("@".join(parts()), i) for i in range(800)]))
+    addresses = [" @ ".join(parts()) for _ in range(200)]
+    texts = [among_words(a, i) for i, a in enumerate(addresses, 900)]
+    found = [every for _, every in pii.all_spans(texts, tagger)]
+    whole = [[("email", t.index(a), t.index(a) + len(a))] == f for t, a, f in zip(texts, addresses, found, strict=True)]
+    assert np.mean(whole) > 0.8
+
+
 def test_without_matches_the_patterns_work_alone(spark):
     assert pii.learned(R.table(spark, ["nothing here", None])) is None
     assert pii.found_in(R.table(spark, []), None).count() == 0
