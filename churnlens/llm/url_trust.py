@@ -4,11 +4,13 @@ A rule names a host and a path; it covers the host's subdomains and every URL wh
 path starts with its path. The longest rule that fits decides.
 
 Pages without a rule get the verdict of their host. Hosts whose pages the rules mostly
-allow are trusted seeds, hosts whose pages they mostly block are distrusted ones.
+allow are trusted seeds, hosts with blocked pages are distrusted ones, by their share.
 Trust flows along links (whom trusted hosts link to), distrust against them (who links
 to blocked hosts), both as personalised PageRank over the host graph. A host is blocked
-when its distrust reaches ``BLOCK_SCORE`` and exceeds its trust. Hosts that neither
-reaches are allowed.
+when its distrust reaches ``BLOCK_SCORE`` and exceeds its trust. Unless the rules block
+most of a host's pages, only distrust from other hosts counts against it: neither its own
+seed nor what comes back of that through circles of links. Hosts that neither reaches are
+allowed.
 
 A null URL, or one without ``://``, has an empty host and path, fits no rule and is
 allowed. Repeated rows get a row each; null pages have no links.
@@ -75,8 +77,9 @@ def host_links(pages: DataFrame) -> DataFrame:
 def propagated(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Personalised PageRank of ``kind`` trust along, distrust against the links.
 
-    ``seeds`` has kind, host and weight. Steps repeat until no score moves by more
-    than ``TOLERANCE``; each works on one row per host and edge, never on pages.
+    ``seeds`` has kind, origin, host and weight; scores of different origins stay apart.
+    Steps repeat until no score moves by more than ``TOLERANCE``; each works on one row
+    per origin and host or edge, never on pages.
     """
     back = edges.join(edges.groupBy("target").agg(F.sum("share").alias("total")), "target")
     routes = checkpointed(
@@ -90,16 +93,17 @@ def propagated(edges: DataFrame, seeds: DataFrame) -> DataFrame:
             )
         )
     )
-    start = checkpointed(seeds.select("kind", "host", (F.col("weight") * (1 - DAMPING)).alias("score")))
+    key = ["kind", "origin", "host"]
+    start = checkpointed(seeds.select(*key, (F.col("weight") * (1 - DAMPING)).alias("score")))
     scores = start
     for _ in range(MAX_STEPS):
         passed = scores.join(routes, ["kind", "host"]).select(
-            "kind", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
+            "kind", "origin", F.col("to").alias("host"), (F.col("score") * F.col("share") * DAMPING).alias("score")
         )
-        new = checkpointed(passed.unionByName(start).groupBy("kind", "host").agg(F.sum("score").alias("score")))
+        new = checkpointed(passed.unionByName(start).groupBy(*key).agg(F.sum("score").alias("score")))
         moved = (
             new.unionByName(scores.withColumn("score", -F.col("score")))
-            .groupBy("kind", "host")
+            .groupBy(*key)
             .agg(F.abs(F.sum("score")).alias("by"))
             .agg(F.max("by"))
             .first()[0]
@@ -126,16 +130,30 @@ def judged(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> Data
     )
     seeds = (
         hosts.where("host != '' and allowed > 0.5")
-        .selectExpr("'trust' as kind", "host", "allowed as weight")
-        .unionByName(hosts.where("host != '' and blocked > 0.5").selectExpr("'distrust' as kind", "host", "blocked as weight"))
+        .selectExpr("'trust' as kind", "'' as origin", "host", "allowed as weight")
+        .unionByName(
+            hosts.where("host != '' and blocked > 0").selectExpr("'distrust' as kind", "'' as origin", "host", "blocked as weight")
+        )
     )
-    scores = propagated(host_links(located), seeds)
+    edges = host_links(located)
+    scores = propagated(edges, seeds)
     by_host = scores.groupBy("host").agg(
         F.sum(F.when(F.col("kind") == "trust", F.col("score")).otherwise(0)).alias("trust"),
         F.sum(F.when(F.col("kind") == "distrust", F.col("score")).otherwise(0)).alias("distrust"),
     )
-    verdict = F.when((F.col("distrust") >= BLOCK_SCORE) & (F.col("distrust") > F.col("trust")), "block").otherwise("allow")
-    told = stored(hosts.join(by_host, "host", "left").select("host", "pages", verdict.alias("host_verdict")), "host-verdicts")
+    bad = (F.col("distrust") >= BLOCK_SCORE) & (F.col("distrust") > F.col("trust"))
+    # Without the seed itself; what comes back of it is only traced for hosts that would be blocked.
+    seed = F.when(F.col("blocked") <= 0.5, F.col("blocked") * (1 - DAMPING)).otherwise(0)
+    scored = checkpointed(hosts.join(by_host, "host", "left").withColumn("distrust", F.col("distrust") - seed))
+    doubtful = scored.where(bad & (F.col("blocked") > 0) & (F.col("blocked") <= 0.5))
+    own = propagated(edges, doubtful.selectExpr("'distrust' as kind", "host as origin", "host", "blocked as weight"))
+    returned = own.where("origin = host").select("host", F.col("score").alias("own"))
+    told = stored(
+        scored.join(returned, "host", "left")
+        .withColumn("distrust", F.col("distrust") - F.coalesce(F.col("own") - seed, F.lit(0)))
+        .select("host", "pages", F.when(bad, "block").otherwise("allow").alias("host_verdict")),
+        "host-verdicts",
+    )
     return attach(ruled, told, ["host"], "pages").select(
         "page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", "host_verdict").alias("verdict")
     )

@@ -43,5 +43,19 @@ def test_verdicts_follow_links(spark):
     assert [got[i][3] for i in range(6)] == ["block", "allow", "block", "allow", "block", "allow"]
 
 
+def test_partly_blocked_hosts(spark):
+    link = '<a href="http://{}/">x</a>'
+    rows = [
+        ("http://mixed.net/es/1", None),
+        ("http://mixed.net/de/1", link.format("farm.org")),  # clean; the distrust of farm.org is only its own
+        ("http://farm.org/1", link.format("mixed.net")),
+        ("http://part.net/es/1", None),
+        ("http://part.net/de/1", link.format("worst.net")),  # distrusted for its link
+        ("http://worst.net/es/1", None),
+    ]
+    got = judged(spark, rows)
+    assert [got[i][3] for i in range(6)] == ["block", "allow", "block", "block", "block", "block"]
+
+
 def test_empty_table(spark):
     assert judged(spark, []) == {}
