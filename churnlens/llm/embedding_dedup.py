@@ -15,7 +15,9 @@ each pair of blocks is a separate piece of work. Pairs never leave their task: i
 returns a link count per vector and a spanning forest of the links.
 
 A vector that is null, zero or has null or non-finite parts, or whose label is null,
-has no links. Repeated rows link with each other like any other equal vectors.
+has no links. Repeated rows link with each other like any other equal vectors. So do
+rows without a ``vec_id``; a component where no row has one has no id either, and all its
+rows are kept.
 """
 
 from __future__ import annotations
@@ -206,14 +208,16 @@ def linked(vectors: DataFrame) -> DataFrame:
     classes = stored(
         rows.where("usable")
         .groupBy("label", "h1", "h2")
-        .agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding")),
+        .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
+        # Vectors are compared under numbers of their own: a vec_id may be missing or repeated.
+        .withColumn("id", F.monotonically_increasing_id()),
         "distinct-vectors",
     )
     most = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
-    found = stored(links(classes.where("id is not null").select("id", "label", "embedding", "copies"), most), "vector-links")
+    found = stored(links(classes.select("id", "label", "embedding", "copies"), most), "vector-links")
     joined = components(found.select(F.col("id").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("id").agg(F.sum("n").alias("n"))
-    told = stored(
+    members = stored(
         classes.drop("embedding")
         .join(counts, "id", "left")
         .join(joined.withColumnRenamed("node", "id"), "id", "left")
@@ -223,10 +227,15 @@ def linked(vectors: DataFrame) -> DataFrame:
             "h2",
             "copies",
             (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-            F.coalesce("component", "id").alias("component_id"),
+            "vec_id",
+            F.coalesce("component", "id").alias("component"),
         ),
         "linked-vectors",
     )
+    named = stored(
+        members.groupBy("component").agg(F.min("vec_id").alias("component_id"), F.count("*").alias("members")), "vector-components"
+    )
+    told = stored(attach(members.drop("vec_id"), named, ["component"], "members").drop("component", "members"), "named-vectors")
     keyed = stored(rows.drop("embedding"), "vector-keys")
     alone = keyed.where("not usable").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
     return (

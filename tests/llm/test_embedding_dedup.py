@@ -58,5 +58,13 @@ def test_all_links_are_found(spark, monkeypatch, block):
     assert got[len(rows) - 1] == (0, len(rows) - 1, True) and len(got) == len(rows)
 
 
+def test_vectors_without_an_id_link_like_others(spark):
+    near = [[1.0, 0.0, 0.1 * i] for i in range(3)]
+    rows = [(None, near[0]), (7, near[1]), (9, near[2]), (None, [0.0, 1.0, 0.0]), (None, [0.0, 1.0, 0.1])]
+    vectors = spark.createDataFrame([(i, v, 1, "x", "x", "x") for i, v in rows], VECTORS)
+    got = sorted((tuple(r) for r in E.linked(vectors).collect()), key=str)
+    assert got == [(7, 2, 7, True), (9, 2, 7, False), (None, 1, None, True), (None, 1, None, True), (None, 2, 7, False)]
+
+
 def test_empty_table(spark):
     assert E.linked(spark.createDataFrame([], VECTORS)).count() == 0
