@@ -64,6 +64,7 @@ class PhraseTrie:
         # Path of one or two word ids -> following words, packed in one number -> count.
         self.tables: defaultdict[int, dict[int, int]] = defaultdict(dict)
         self.burst = np.zeros(1024, bool)  # by word id: its path has two ids
+        self.added = 0  # since the tables were last measured
 
     def add(self, lang: str, texts: list[bytes]) -> Iterator[tuple]:
         """Count the texts; gives the runs that had to leave."""
@@ -87,7 +88,10 @@ class PhraseTrie:
             for path, rest in zip(paths.tolist(), following.tolist()):
                 table = tables[path]
                 table[rest] = table.get(rest, 0) + 1
-            yield from self._make_room()
+            self.added += len(here)
+            if self.added >= STEP:
+                self.added = 0
+                yield from self._make_room()
 
     def _make_room(self) -> Iterator[tuple]:
         sizes = {path: len(table) for path, table in self.tables.items()}
@@ -122,6 +126,7 @@ class PhraseTrie:
             mine[[i for _, i in names]] = np.arange(1, len(names) + 1)
             names = [b"", *(word for word, _ in names)]
             codes = np.array([zlib.crc32(word) for word in names], np.int64)
+            parts = [word + b" " for word in names] + [word + b"\n" for word in names]
             here = np.flatnonzero(mine[first])
             a, b, c, n = mine[first[here]], mine[second[here]], mine[third[here]], counts[here]
             single, where = np.unique(a, return_inverse=True)
@@ -133,13 +138,15 @@ class PhraseTrie:
             prefix = (codes[a] * 31 + codes[b]) % self.partitions
             order = np.lexsort((c, b, a, prefix))
             a, b, c, n, prefix = a[order], b[order], c[order], n[order], prefix[order]
+            # A phrase's last word takes the part that ends a line.
+            last = np.where(c > 0, 2, np.where(b > 0, 1, 0))
+            spelled = np.stack([a, b, c], axis=1)
+            spelled[np.arange(len(a)), last] += len(names)
+            used = np.arange(3) <= last[:, None]
             starts = np.flatnonzero(np.diff(prefix, prepend=-1))
             for low, high in zip(starts, np.append(starts[1:], len(prefix))):
-                lines = [
-                    names[x] + b" " + names[y] + b" " + names[z] if z else names[x] + b" " + names[y] if y else names[x]
-                    for x, y, z in zip(a[low:high].tolist(), b[low:high].tolist(), c[low:high].tolist())
-                ]
-                yield lang, int(prefix[low]), b"\n".join(lines), n[low:high].tobytes()
+                lines = b"".join(map(parts.__getitem__, spelled[low:high][used[low:high]].tolist()))
+                yield lang, int(prefix[low]), lines[:-1], n[low:high].tobytes()
 
 
 def _merged(runs: pd.DataFrame) -> pd.DataFrame:
