@@ -19,6 +19,7 @@ import base64
 import hashlib
 import os
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from itertools import chain, pairwise
 
@@ -90,6 +91,15 @@ class ByteBpe:
         for token, rank in ranks.items():
             if len(token) == 2:
                 self.pairs[token[0] * 256 + token[1]] = rank
+        # For each token, the ranks of what it makes with the tokens after and before it.
+        self.after: defaultdict[int, dict[int, int]] = defaultdict(dict)
+        self.before: defaultdict[int, dict[int, int]] = defaultdict(dict)
+        for token, rank in ranks.items():
+            for cut in range(1, len(token)):
+                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                if left is not None and right is not None:
+                    self.after[left][right] = self.before[right][left] = rank
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
         self.recent: dict[str, tuple[int, ...]] = {}
         self.older: dict[str, tuple[int, ...]] = {}
 
@@ -102,8 +112,7 @@ class ByteBpe:
         after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
         after[ends - 1] = before[ends - np.array([len(p) for p in pieces])] = -1
         waiting, after, before = first.tolist(), after.tolist(), before.tolist()
-        parts = [bytes([b]) for b in range(256)]
-        parts = [parts[b] for b in data.tolist()]  # by position; b"" once merged into the left neighbour
+        parts = self.bytes[data].tolist()  # by position; -1 once merged into the left neighbour
 
         queue = RankQueue()
         order = np.argsort(first, kind="stable")
@@ -112,29 +121,30 @@ class ByteBpe:
         for rank, positions in zip(ranks.tolist(), np.split(order, starts[1:]), strict=False):
             queue.add(rank, positions.tolist())
 
-        rank_of, buckets, add = self.ranks.get, queue.buckets, queue.add
+        buckets, add = queue.buckets, queue.add
         while queue.groups:
             rank, positions = queue.take()
-            token = self.tokens[rank]
+            with_next, with_previous = self.after[rank].get, self.before[rank].get
             for done, left in enumerate(positions, 1):
                 if waiting[left] != rank:
                     continue
                 right, previous, lowest = after[left], before[left], rank
-                parts[left], parts[right] = token, b""
+                parts[left], parts[right] = rank, -1
                 waiting[left] = waiting[right] = -1
                 after[left] = following = after[right]
                 if following >= 0:
                     before[following] = left
-                    fresh = rank_of(token + parts[following])
+                    fresh = with_next(parts[following])
                     if fresh is not None:
                         waiting[left] = fresh
                         if fresh in buckets:
                             buckets[fresh].append(left)
                         else:
                             add(fresh, [left])
-                        lowest = min(lowest, fresh)
+                        if fresh < lowest:
+                            lowest = fresh
                 if previous >= 0:
-                    fresh = rank_of(parts[previous] + token)
+                    fresh = with_previous(parts[previous])
                     waiting[previous] = -1
                     if fresh is not None:
                         waiting[previous] = fresh
@@ -142,14 +152,14 @@ class ByteBpe:
                             buckets[fresh].append(previous)
                         else:
                             add(fresh, [previous])
-                        lowest = min(lowest, fresh)
+                        if fresh < lowest:
+                            lowest = fresh
                 if lowest < rank:  # a pair that comes before the rest of this bucket
                     if done < len(positions):
                         add(rank, positions[done:])
                     break
         starts = [0, *ends.tolist()]
-        numbers = self.ranks
-        return [tuple([numbers[p] for p in parts[a:b] if p]) for a, b in pairwise(starts)]
+        return [tuple([p for p in parts[a:b] if p >= 0]) for a, b in pairwise(starts)]
 
     def _learn(self, texts: list[list[str]]) -> None:
         """Encode those parts of the texts that the memory lacks."""
