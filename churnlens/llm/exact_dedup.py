@@ -29,6 +29,8 @@ from .common import attach, collapsed_text, content_hash, only_kept, read, store
 # Digests that share one filter; a shard must fit in a task.
 SHARD_KEYS = 50_000
 MIN_SHARDS = 16
+# Remainders of content hashes that a comparison of texts broadcasts, at most.
+SLOTS = 1 << 20
 FILTER_SCHEMA = "shard long, seed long, segment long, segments long, table binary"
 
 
@@ -105,6 +107,16 @@ def screened(incoming: DataFrame, snapshot: Snapshot) -> DataFrame:
     )
 
 
+def texts_of(copies: DataFrame, documents: DataFrame) -> DataFrame:
+    """``text_sha256`` and the collapsed text of the documents that ``copies`` names by
+    ``doc_id`` and ``content``. Others leave during the scan, unless their hash has a
+    remainder in common with a copy's, so few texts are ever shuffled."""
+    slots = copies.select(F.pmod("content", F.lit(SLOTS)).alias("slot")).distinct()
+    texts = documents.select(F.col("doc_id").alias("id"), content_hash().alias("hash"), text_or_empty().alias("text"))
+    likely = texts.withColumn("slot", F.pmod("hash", F.lit(SLOTS))).join(F.broadcast(slots), "slot", "left_semi")
+    return likely.join(copies, F.expr("hash = content and id <=> doc_id")).select("text_sha256", collapsed_text().alias("text"))
+
+
 def known_texts(incoming: DataFrame, documents: DataFrame, snapshot: Snapshot) -> DataFrame:
     """Incoming groups whose text the snapshot holds, compared byte by byte:
     text_sha256, keep_id and content (the snapshot's document), stored and new copies."""
@@ -114,13 +126,11 @@ def known_texts(incoming: DataFrame, documents: DataFrame, snapshot: Snapshot) -
         .join(snapshot.entries, "text_sha256"),
         "candidate-copies",
     )
-    columns, key = ["doc_id", content_hash().alias("content"), text_or_empty().alias("text")], ["doc_id", "content"]
     new = pairs.select(F.col("new_id").alias("doc_id"), F.col("new_content").alias("content"), "text_sha256")
     old = pairs.select(F.col("keep_id").alias("doc_id"), "content", "text_sha256")
     equal = (
-        new.join(documents.select(*columns), key)
-        .unionByName(old.join(snapshot.documents.select(*columns), key))
-        .select("text_sha256", collapsed_text().alias("text"))
+        texts_of(new, documents)
+        .unionByName(texts_of(old, snapshot.documents))
         .groupBy("text_sha256")
         .agg(F.min("text").alias("low"), F.max("text").alias("high"))
         .where("low = high")

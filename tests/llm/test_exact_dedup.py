@@ -48,6 +48,13 @@ def test_documents_that_share_an_id_or_have_none(spark):
     assert sorted(r["text"] for r in exact_dedup.distinct_documents(docs).collect()) == sorted(set(texts))
 
 
+def test_only_the_named_documents_are_compared(spark):
+    docs = R.table(spark, ["a  b", "c", None, "a b"]).withColumn("doc_id", F.expr("nullif(doc_id, 3)"))
+    copies = docs.where("doc_id is null or doc_id = 0").select("doc_id", exact_dedup.content_hash().alias("content"))
+    found = exact_dedup.texts_of(copies.withColumn("text_sha256", F.lit("x")), docs)
+    assert [tuple(r) for r in found.collect()] == [("x", "a b")] * 2
+
+
 def test_empty_table(spark):
     assert exact_dedup.deduplicate(R.table(spark, [])).count() == 0
 
