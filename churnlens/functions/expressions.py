@@ -56,6 +56,11 @@ def qbucket_threshold(n: int, k: int, bucket: int) -> int:
     return max(1, -(-need // k) + 1)
 
 
+def earliest_known(column: str, at: str = "ingested_at") -> Column:
+    """Aggregate: the value of ``column`` in the earliest row, by ``at``, that has one."""
+    return F.min_by(column, F.when(F.col(column).isNotNull(), F.col(at))).alias(column)
+
+
 def days_between(start: Column | str, end: Column | str) -> Column:
     """Whole days from date ``start`` to date ``end`` (negative if later)."""
     return F.datediff(col(end), col(start)).cast("long")

@@ -199,8 +199,8 @@ def segment_migration(history: DataFrame) -> DataFrame:
 # ends 2024-01-31 .. 2025-12-31, one full RFM scoring per snapshot.
 MONTHLY_SEGMENT_HISTORY_SQL = f"""
 WITH valid AS (
-  SELECT transaction_id, min(customer_id) AS customer_id,
-         min(transaction_date) AS transaction_date, min(amount) AS amount
+  SELECT transaction_id, arg_min(customer_id, ingested_at) AS customer_id,
+         arg_min(transaction_date, ingested_at) AS transaction_date, arg_min(amount, ingested_at) AS amount
   FROM purchases WHERE customer_id IS NOT NULL GROUP BY transaction_id
 ), snaps AS (
   SELECT last_day(DATE '2024-01-01' + to_months(CAST(range AS INTEGER))) AS snapshot_date FROM range(0, 24)
@@ -242,7 +242,8 @@ FROM ({MONTHLY_SEGMENT_HISTORY_SQL}) GROUP BY ALL
 
 _CUSTOMERS_SQL = """
 p AS (SELECT customer_id, any_value(signup_date) AS signup_date FROM customer_profiles GROUP BY customer_id),
-v AS (SELECT transaction_id, min(customer_id) AS customer_id, min(transaction_date) AS day
+v AS (SELECT transaction_id, arg_min(customer_id, ingested_at) AS customer_id,
+             arg_min(transaction_date, ingested_at) AS day
       FROM purchases WHERE customer_id IS NOT NULL GROUP BY transaction_id)
 """
 

@@ -32,25 +32,22 @@ CLEAN_PURCHASE_COLUMNS = [
     "first_ingested_at",
     "deliveries",
 ]
+PURCHASE_VALUES = CLEAN_PURCHASE_COLUMNS[1:6]
 PROFILE_COLUMNS = ["customer_id", "signup_date", "age", "gender", "region", "acquisition_channel", "updated_at"]
 
 
 def clean_purchases(purchases: DataFrame) -> DataFrame:
     """One row per transaction among non-guest rows.
 
-    Business columns are equal across deliveries; ``min`` picks one
-    deterministically. The aggregate shuffles on ``transaction_id`` (nearly
-    unique), so the reseller account's tenth of all rows spreads evenly.
+    Each column takes its earliest delivered value. The aggregate shuffles on
+    ``transaction_id`` (nearly unique), so the reseller account's tenth of all rows
+    spreads evenly. Also works on a stream.
     """
     return (
         purchases.where(F.col("customer_id").isNotNull())
         .groupBy("transaction_id")
         .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.min("transaction_date").alias("transaction_date"),
-            F.min("amount").alias("amount"),
-            F.min("category").alias("category"),
-            F.min("discount_used").alias("discount_used"),
+            *[X.earliest_known(c) for c in PURCHASE_VALUES],
             F.min("ingested_at").alias("first_ingested_at"),
             F.count(F.lit(1)).cast("long").alias("deliveries"),
         )
@@ -182,8 +179,9 @@ def quality_report(
 
 # Reference SQL (DuckDB) over the input tables, used by the tests.
 PURCHASES_INGEST_SQL = """
-SELECT transaction_id, min(customer_id) AS customer_id, min(transaction_date) AS transaction_date,
-       min(amount) AS amount, min(category) AS category, min(discount_used) AS discount_used,
+SELECT transaction_id, arg_min(customer_id, ingested_at) AS customer_id,
+       arg_min(transaction_date, ingested_at) AS transaction_date, arg_min(amount, ingested_at) AS amount,
+       arg_min(category, ingested_at) AS category, arg_min(discount_used, ingested_at) AS discount_used,
        min(ingested_at) AS first_ingested_at, CAST(count(*) AS BIGINT) AS deliveries
 FROM purchases WHERE customer_id IS NOT NULL GROUP BY transaction_id
 """

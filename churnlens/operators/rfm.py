@@ -34,18 +34,13 @@ RFM_SEGMENT_COLUMNS = RFM_METRICS_COLUMNS + [
 def valid_purchases(purchases: DataFrame) -> DataFrame:
     """One row per ``transaction_id`` among purchases with a customer.
 
-    Re-deliveries and repeated rows of a transaction carry the same business
-    columns, so any delivery represents it; ``min`` keeps the choice
-    deterministic. Guest rows (no customer) never count.
+    Each column takes its earliest delivered value, so a later delivery fills in what
+    was missing but never changes what is known. Guest rows (no customer) never count.
     """
     return (
         purchases.where(F.col("customer_id").isNotNull())
         .groupBy("transaction_id")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.min("transaction_date").alias("transaction_date"),
-            F.min("amount").alias("amount"),
-        )
+        .agg(*[X.earliest_known(c) for c in ("customer_id", "transaction_date", "amount")])
     )
 
 
@@ -135,8 +130,8 @@ def segment_counts(segments: DataFrame) -> DataFrame:
 # is fine for the small test tables. The snapshot is 2025-12-31.
 RFM_METRICS_SQL = """
 WITH valid AS (
-  SELECT transaction_id, min(customer_id) AS customer_id,
-         min(transaction_date) AS transaction_date, min(amount) AS amount
+  SELECT transaction_id, arg_min(customer_id, ingested_at) AS customer_id,
+         arg_min(transaction_date, ingested_at) AS transaction_date, arg_min(amount, ingested_at) AS amount
   FROM purchases WHERE customer_id IS NOT NULL GROUP BY transaction_id
 )
 SELECT customer_id,
@@ -150,8 +145,8 @@ FROM valid GROUP BY customer_id
 
 RFM_SEGMENTS_SQL = """
 WITH valid AS (
-  SELECT transaction_id, min(customer_id) AS customer_id,
-         min(transaction_date) AS transaction_date, min(amount) AS amount
+  SELECT transaction_id, arg_min(customer_id, ingested_at) AS customer_id,
+         arg_min(transaction_date, ingested_at) AS transaction_date, arg_min(amount, ingested_at) AS amount
   FROM purchases WHERE customer_id IS NOT NULL GROUP BY transaction_id
 ), m AS (
   SELECT customer_id,

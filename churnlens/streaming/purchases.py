@@ -66,28 +66,11 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 # Purchase ingest ---------------------------------------------------------------------
 
 
-def _transactions(source: DataFrame) -> DataFrame:
-    """Streaming aggregate with one row per transaction, merged from all its deliveries."""
-    return (
-        source.where(F.col("customer_id").isNotNull())
-        .groupBy("transaction_id")
-        .agg(
-            F.min("customer_id").alias("customer_id"),
-            F.min("transaction_date").alias("transaction_date"),
-            F.min("amount").alias("amount"),
-            F.min("category").alias("category"),
-            F.min("discount_used").alias("discount_used"),
-            F.min("ingested_at").alias("first_ingested_at"),
-            F.count(F.lit(1)).cast("long").alias("deliveries"),
-        )
-    )
-
-
 def start_purchase_ingest(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint_dir: str, trigger=None):
     """Start the clean-purchase stream and the guest quarantine stream."""
     trig = trigger or {"availableNow": True}
     q1 = (
-        _transactions(source)
+        IN.clean_purchases(source)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/clean")
         .foreachBatch(lambda df, bid: _write_batch(df, f"{out_dir}/purchase_changes", bid))
@@ -142,7 +125,7 @@ def _metrics_batch(out_dir: str):
 def start_rfm_metrics(spark: SparkSession, source: DataFrame, out_dir: str, checkpoint_dir: str, trigger=None):
     """Start the per-customer metrics stream (re-deliveries counted once)."""
     return [
-        _transactions(source)
+        IN.clean_purchases(source)
         .writeStream.outputMode("update")
         .option("checkpointLocation", f"{checkpoint_dir}/rfm")
         .foreachBatch(_metrics_batch(out_dir))

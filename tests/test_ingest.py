@@ -7,7 +7,9 @@ import tempfile
 from decimal import Decimal
 
 from churnlens.operators import ingest as IN
+from churnlens.operators import rfm
 from churnlens.sources import io, schemas
+from churnlens.streaming import purchases as ST
 
 T = dt.datetime
 
@@ -52,6 +54,27 @@ def test_clean_purchases_keep_values_and_count_deliveries(spark):
     assert IN.guest_quarantine(raw).count() == 1
 
 
+def test_earliest_known_value_counts(spark, tmp_path):
+    """Made-up deliveries that differ, loaded in both orders, in batch and as a stream."""
+    day = dt.date(2025, 1, 1)
+    deliveries = [
+        (1, 10, day, None, "Toys", None, T(2025, 1, 2)),
+        (1, 10, day, Decimal("9.00"), None, 1, T(2025, 1, 3)),
+        (1, 10, day, Decimal("5.00"), "Books", 0, T(2025, 1, 4)),
+    ]
+    for i, rows in enumerate((deliveries, deliveries[::-1])):
+        folder = f"{tmp_path}/{i}"
+        for row in rows:  # one load each
+            load = spark.createDataFrame([row], schemas.PURCHASES).coalesce(1)
+            load.write.mode("append").parquet(f"{folder}/purchases.parquet")
+        raw = io.read_purchases(spark, folder)
+        for table in (IN.clean_purchases(raw), ST.purchase_ingest_job(spark, folder)):
+            r = table.first()
+            assert (r.amount, r.category, r.discount_used, r.deliveries) == (Decimal("9.00"), "Toys", 1, 3)
+        for table in (rfm.rfm_metrics(rfm.valid_purchases(raw)), ST.rfm_metrics_job(spark, folder)):
+            assert table.first()["monetary"] == 9.0
+
+
 def test_csv_round_trip_keeps_text_and_nulls(spark):
     # Made-up rows with awkward text for the round trip.
     base = [None] * len(schemas.MART_COLUMNS)
