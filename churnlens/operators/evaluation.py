@@ -150,6 +150,18 @@ def model_metrics(scored: DataFrame, label="label", score="score", model="model"
     return rates.join(aucs, model).select(model, *METRIC_NAMES)
 
 
+def calibration(scored: DataFrame, label="churned", score="churn_probability", key="customer_id") -> DataFrame:
+    """Predicted against observed churn per tenth of the rows, 10 being the likeliest churners."""
+    ranked = ranking.with_positions(scored.select(key, label, score), [score, key], position="_r", group_size="_n")
+    # Exact means, so that equal scores have equal means in every tenth.
+    return ranked.groupBy(X.qbucket("_r", "_n", 10).alias("decile")).agg(
+        F.count("*").alias("customers"),
+        F.avg(F.col(score).cast("decimal(20,18)")).cast("double").alias("mean_probability"),
+        F.count_if(F.col(label) == 1).alias("churned_customers"),
+        F.avg((F.col(label) == 1).cast("double")).alias("churn_rate"),
+    )
+
+
 def choose_winner(metrics: DataFrame, model="model") -> DataFrame:
     """Mark the better model: higher rounded AUC, boosted trees on a tie."""
     tree = F.max(F.when(F.col(model) == C.MODEL_TREE, F.col("roc_auc")))

@@ -44,12 +44,14 @@ def monthly_segment_history(
     valid: DataFrame,
     cfg: C.RetentionConfig = C.DEFAULT,
     first_month: _dt.date = _dt.date(2024, 1, 1),
+    snapshots: list[_dt.date] | None = None,
 ) -> DataFrame:
     """One row per (month-end snapshot, customer with a purchase by then).
 
     ``valid`` has one row per purchase (see :func:`rfm.valid_purchases`).
     Snapshots run from the end of ``first_month`` to the configured snapshot
-    month; purchases dated after the last snapshot never count.
+    month, or are those named in ``snapshots``; purchases dated after the last snapshot
+    never count.
     """
     last = cfg.snapshot_date
     k_last = month_ends(first_month, last) - 1
@@ -81,6 +83,8 @@ def monthly_segment_history(
         money.cast("double").alias("monetary"),
         money.alias("_money_exact"),
     )
+    if snapshots is not None:
+        metrics = metrics.where(F.col("snapshot_date").isin(snapshots))
     metrics = ranking.checkpoint(metrics)
     scored = rfm.frequency_monetary_scores(rfm.recency_scores(metrics, ["snapshot_date"]), ["snapshot_date"])
     scored = scored.withColumn("RFM_total", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int"))

@@ -90,6 +90,32 @@ def sliced_kpis(
     return rows.agg(*[m[k].alias(k) for k in MEASURE_NAMES])
 
 
+def dashboard_figures(mart: DataFrame, segments=(), regions=(), channels=(), risk_tiers=()) -> DataFrame:
+    """All dashboard figures as ``chart, category, value``, under the four slicers.
+
+    Chart ``measures`` has the seven measures of :func:`sliced_kpis`. The others have the
+    customers per segment, risk tier, recommended action and signup month; every risk tier
+    occurs, 0 when empty.
+    """
+    row = sliced_kpis(mart, segments, regions, channels, risk_tiers)
+    cells = ", ".join(f"'{k}', CAST({k} AS DOUBLE)" for k in MEASURE_NAMES)
+    figures = row.selectExpr("'measures' AS chart", f"stack({len(MEASURE_NAMES)}, {cells}) AS (category, value)")
+    rows = mart.where(
+        _in("segment", segments) & _in("region", regions)
+        & _in("acquisition_channel", channels) & _in("risk_tier", risk_tiers)
+    )
+    tiers = risk_tier_counts(rows).selectExpr("'risk_tier'", "risk_tier", "CAST(customers AS DOUBLE)")
+    charts = {
+        "segment": F.col("segment"),
+        "recommended_action": F.col("recommended_action"),
+        "signup_month": F.date_format("signup_date", "yyyy-MM"),
+    }
+    # One pass: each customer counts once in every chart, and is added up before the shuffle.
+    places = F.inline(F.array(*[F.struct(F.lit(k).alias("chart"), c.alias("category")) for k, c in charts.items()]))
+    counts = rows.select(places).groupBy("chart", "category").agg(F.count("*").cast("double").alias("value"))
+    return figures.union(tiers).union(counts)
+
+
 def kpis_by_region_channel(mart: DataFrame) -> DataFrame:
     """The seven measures for every (region, acquisition_channel) pair."""
     m = measures()
@@ -192,10 +218,9 @@ def churn_rate_by_signup_cohort(features: DataFrame) -> DataFrame:
     )
 
 
-def value_tier_crosstab(tiers: DataFrame, features: DataFrame) -> DataFrame:
+def value_tier_crosstab(rows: DataFrame) -> DataFrame:
     """Customers per spend tier and segment; pairs without customers count 0."""
     counts = [F.count_if(F.col("customer_value_tier") == t).cast("long").alias(t) for t in C.VALUE_TIERS]
-    rows = features.select("customer_id", "segment").join(tiers.select("customer_id", "customer_value_tier"), "customer_id")
     cells = ", ".join(f"'{t}', `{t}`" for t in C.VALUE_TIERS)
     return rows.groupBy("segment").agg(*counts).selectExpr(
         f"stack({len(C.VALUE_TIERS)}, {cells}) AS (customer_value_tier, customers)", "segment"

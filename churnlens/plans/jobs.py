@@ -1,13 +1,14 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the raw
 input tables, and returns the job's result as a DataFrame.
 
-Jobs that publish a table write it under the session's output folder
-(:func:`churnlens.session.output_root`) and return the written table, which
-also cuts the lineage for whoever reads the result next.
+Jobs that publish a table write it under its name in the input folder's :func:`home`
+and return the written table, which also cuts the lineage for whoever reads the result
+next. ``tables.current(spark, home(spark, folder), name)`` finds it later.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import uuid
 
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..operators import approx as AP
+from ..operators import clusters as CL
+from ..operators import evaluation as EV
+from ..operators import explain as EX
 from ..operators import features as FT
 from ..operators import history as HS
 from ..operators import ingest as IN
@@ -25,14 +29,13 @@ from ..operators import ranking, rfm
 from ..operators import sampling as SP
 from . import pipeline
 from . import training as TR
-from ..sources import io
+from ..sources import io, schemas, tables
 from ..session import output_root
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    """A new folder for one written table. Jobs never share one, so a result stays
-    readable while other jobs run, and no partition of an earlier run is left in it."""
-    return f"{output_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+def home(spark: SparkSession, data_dir: str) -> str:
+    """Where the tables made from the inputs in ``data_dir`` are published."""
+    return f"{output_root(spark)}/{hashlib.sha1(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
 
 
 # Segmentation ----------------------------------------------------------------
@@ -65,7 +68,7 @@ def frequency_monetary_scores(
 def segments(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Scored, named RFM segments, written and read back."""
     table = rfm.rfm_segments(io.read_purchases(spark, data_dir), cfg.snapshot_date, cfg.segment_rules)
-    return io.write_and_reload(spark, table, _out(spark, "rfm_segments"))
+    return tables.publish(table, home(spark, data_dir), "rfm_segments")
 
 
 def rfm_scores(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
@@ -92,7 +95,23 @@ def features(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFA
         FT.current_engagement(io.read_engagement(spark, data_dir)),
         cfg,
     ).select(*FT.FEATURE_COLUMNS)
-    return io.write_and_reload(spark, table, _out(spark, "churn_features"))
+    return tables.publish(table, home(spark, data_dir), "churn_features")
+
+
+def features_from_csv(
+    spark: SparkSession, customers: str, transactions: str, engagement: str, cfg: C.RetentionConfig = C.DEFAULT
+) -> DataFrame:
+    """The churn feature table of three headed CSV files, written and read back.
+
+    ``customers`` has one row per customer, ``transactions`` one per purchase. All three
+    headers are checked before any work starts (:func:`churnlens.sources.io.read_csv`).
+    """
+    people = io.read_csv(spark, customers, schemas.CUSTOMERS_CSV)
+    purchases = io.read_csv(spark, transactions, schemas.TRANSACTIONS_CSV).where(F.col("customer_id").isNotNull())
+    engaged = io.read_csv(spark, engagement, schemas.ENGAGEMENT)
+    metrics = ranking.checkpoint(rfm.rfm_metrics(purchases, cfg.snapshot_date))
+    table = FT.churn_features(people, rfm.score_segments(metrics, cfg.segment_rules), FT.current_engagement(engaged), cfg)
+    return tables.publish(table.select(*FT.FEATURE_COLUMNS), home(spark, transactions), "churn_features")
 
 
 def churn_labels(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
@@ -143,37 +162,43 @@ def monthly_signups(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig =
 # Ingestion -------------------------------------------------------------------------
 
 
-def purchases_ingest(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+def purchases_ingest(
+    spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT, months: list[str] | None = None
+) -> DataFrame:
     """Clean purchase table (one row per transaction) plus a guest quarantine.
 
     The table is partitioned by purchase month; rows are brought together by month
-    first, so that a task writes files for few months.
+    first, so that a task writes files for few months. With ``months`` (such as
+    ``["2025-03"]``) only those are computed and replaced.
     """
     raw = io.read_purchases(spark, data_dir)
-    out = _out(spark, "purchases_clean")
     clean = IN.with_purchase_month(IN.clean_purchases(raw))
-    io.write_table(clean.repartitionByRange("purchase_month", "transaction_id"), out, ["purchase_month"])
-    io.write_table(IN.guest_quarantine(raw), _out(spark, "purchases_quarantine"))
-    return spark.read.parquet(out).select(*IN.CLEAN_PURCHASE_COLUMNS)
+    if months is not None:
+        clean = clean.where(F.col("purchase_month").isin(months))
+    clean = clean.repartitionByRange("purchase_month", "transaction_id")
+    tables.publish(IN.guest_quarantine(raw), home(spark, data_dir), "purchases_quarantine")
+    table = tables.publish(clean, home(spark, data_dir), "purchases_clean", "purchase_month", months)
+    return table.select(*IN.CLEAN_PURCHASE_COLUMNS)
 
 
-def customer_profiles_merge(
-    spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT, versions: DataFrame | None = None
-) -> DataFrame:
-    """Current-customer table from the profile versions (newest wins).
+def customer_profiles_merge(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """Merge the profile versions into the current-customer table (newest wins).
 
-    ``versions`` is the version log of earlier runs, into which this input is merged.
+    The versions of earlier runs are kept as a table of their own, so it doesn't matter in
+    which order, or how often, they arrive.
     """
-    log, current = IN.merge_profiles(versions, io.read_profiles(spark, data_dir))
-    io.write_table(log, _out(spark, "profile_versions"))
-    return io.write_and_reload(spark, current, _out(spark, "customers_current"))
+    known = tables.current(spark, home(spark, data_dir), "profile_versions")
+    log, _ = IN.merge_profiles(known, io.read_profiles(spark, data_dir))
+    log = tables.publish(log, home(spark, data_dir), "profile_versions")
+    current = FT.current_profiles(log).select(*IN.PROFILE_COLUMNS, "versions")
+    return tables.publish(current, home(spark, data_dir), "customers_current")
 
 
 def engagement_ingest(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Validated engagement (known customers only) plus a quarantine."""
     good, bad = IN.validated_engagement(io.read_engagement(spark, data_dir), io.read_profiles(spark, data_dir))
-    io.write_table(bad, _out(spark, "engagement_quarantine"))
-    return io.write_and_reload(spark, good, _out(spark, "engagement_clean"))
+    tables.publish(bad, home(spark, data_dir), "engagement_quarantine")
+    return tables.publish(good, home(spark, data_dir), "engagement_clean")
 
 
 def input_quality_report(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
@@ -219,14 +244,12 @@ def class_weights(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C
 def _model_run(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig) -> str:
     """Folder with the models trained on exactly these input files and settings, and
     their results. Trains them when there is none, also if another application did."""
-    version = io.input_version(spark, data_dir, ("purchases", "customer_profiles", "engagement"))
-    settings = hashlib.sha1(repr(cfg).encode()).hexdigest()[:8]
-    home = f"{output_root(spark)}/churn-models/{version}-{settings}"
-    if not pipeline.published_run(spark, home):
-        stage = f"{home}/run-{uuid.uuid4().hex[:12]}"
+    runs = pipeline.run_home(spark, data_dir, cfg, "churn-models")
+    if not pipeline.published_run(spark, runs):
+        stage = f"{runs}/run-{uuid.uuid4().hex[:12]}"
         TR.train_and_score(spark, features(spark, data_dir, cfg), stage, cfg)
-        pipeline.publish(spark, stage, home)
-    return pipeline.published_run(spark, home)
+        pipeline.publish(spark, stage, runs)
+    return pipeline.published_run(spark, runs)
 
 
 def _held_out(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig, model: str) -> DataFrame:
@@ -259,6 +282,28 @@ def winner_confusion_matrix(spark: SparkSession, data_dir: str, cfg: C.Retention
     return spark.read.parquet(_model_run(spark, data_dir, cfg) + "/confusion_matrix")
 
 
+def winner_probability_calibration(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """The winning model's predicted against observed churn, per decile of the held-out rows."""
+    winner = model_comparison(spark, data_dir, cfg).where("is_winner").first()["model"]
+    return EV.calibration(_held_out(spark, data_dir, cfg, winner))
+
+
+def churn_explanations(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """How much each feature raised or lowered every customer's churn score."""
+    model = _model_run(spark, data_dir, cfg) + "/churn_model"
+    return EX.churn_effects(spark, model, features(spark, data_dir, cfg))
+
+
+def kmeans_segments(
+    spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT, clusters: int = 9
+) -> DataFrame:
+    """Purchasers grouped by k-means on their scores; writes the clusters' mean scores too."""
+    scored = segments(spark, data_dir, cfg)
+    points, means = CL.cluster_scores(scored, clusters)
+    tables.publish(means, home(spark, data_dir), "segment_clusters")
+    return tables.publish(CL.with_clusters(scored, points), home(spark, data_dir), "kmeans_segments")
+
+
 def ranked_feature_importance(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """The winning model's feature importances, most important first."""
     return spark.read.parquet(_model_run(spark, data_dir, cfg) + "/feature_importance").orderBy("rank")
@@ -287,12 +332,15 @@ def approx_value_tier_edges(spark: SparkSession, data_dir: str, cfg: C.Retention
 # Segment history --------------------------------------------------------------------------
 
 
-def monthly_segment_history(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
-    """RFM segments at every month end, written partitioned by snapshot."""
-    hist = HS.monthly_segment_history(rfm.valid_purchases(io.read_purchases(spark, data_dir)), cfg)
-    out = _out(spark, "segment_history")
-    io.write_table(hist, out, ["snapshot_date"])
-    return spark.read.parquet(out).select(*HS.HISTORY_COLUMNS)
+def monthly_segment_history(
+    spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT, snapshots: list[dt.date] | None = None
+) -> DataFrame:
+    """RFM segments at every month end, written partitioned by snapshot.
+
+    With ``snapshots`` only those month ends are computed and replaced.
+    """
+    hist = HS.monthly_segment_history(rfm.valid_purchases(io.read_purchases(spark, data_dir)), cfg, snapshots=snapshots)
+    return tables.publish(hist, home(spark, data_dir), "segment_history", "snapshot_date", snapshots)
 
 
 def segment_migration(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
@@ -320,4 +368,5 @@ def cohort_retention(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig
 def value_tier_crosstab(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Customers of each segment by spend tier."""
     feats = features(spark, data_dir, cfg)
-    return RP.value_tier_crosstab(FT.value_tiers(feats), feats)
+    tiers = FT.value_tiers(feats).select("customer_id", "customer_value_tier")
+    return RP.value_tier_crosstab(feats.select("customer_id", "segment").join(tiers, "customer_id"))

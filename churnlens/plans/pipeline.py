@@ -15,6 +15,7 @@ good outputs stay intact, and a rerun replaces every output as a whole.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
@@ -43,7 +44,7 @@ def run(
     try:
         winner = _write_all(spark, data_dir, stage, cfg)
     except BaseException:
-        fs, folder = _fs(spark, stage)  # made by this run, and never published
+        fs, folder = io.file_system(spark, stage)  # made by this run, and never published
         fs.delete(folder, True)
         raise
     publish(spark, stage, out_dir)
@@ -63,9 +64,9 @@ def _write_all(spark: SparkSession, data_dir: str, stage: str, cfg: C.RetentionC
     raw_engagement = io.read_engagement(spark, data_dir)
 
     # Ingestion: clean tables and quarantines.
-    io.write_table(
-        IN.with_purchase_month(IN.clean_purchases(raw_purchases)), f"{stage}/purchases_clean", ["purchase_month"]
-    )
+    clean = IN.with_purchase_month(IN.clean_purchases(raw_purchases))
+    clean = clean.repartitionByRange("purchase_month", "transaction_id")  # few months, so few files, per task
+    io.write_table(clean, f"{stage}/purchases_clean", ["purchase_month"])
     io.write_table(IN.guest_quarantine(raw_purchases), f"{stage}/purchases_quarantine")
     log, current = IN.merge_profiles(None, raw_profiles)
     io.write_table(log, f"{stage}/profile_versions")
@@ -98,12 +99,6 @@ def _write_all(spark: SparkSession, data_dir: str, stage: str, cfg: C.RetentionC
     return result.winner
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def publish(spark: SparkSession, stage: str, out_dir: str) -> None:
     """Mark the complete run folder as the current outputs.
 
@@ -111,7 +106,7 @@ def publish(spark: SparkSession, stage: str, out_dir: str) -> None:
     only after every table of the run is written; readers follow the newest
     marker, so a stopped run is never read and earlier runs stay untouched.
     """
-    fs, _ = _fs(spark, out_dir)
+    fs, _ = io.file_system(spark, out_dir)
     jvm = spark.sparkContext._jvm
     name = stage.rstrip("/").rsplit("/", 1)[1]
     stamp = f"{int(time.time() * 1000):015d}"
@@ -121,7 +116,7 @@ def publish(spark: SparkSession, stage: str, out_dir: str) -> None:
 
 def published_run(spark: SparkSession, out_dir: str) -> str | None:
     """Folder of the newest completely written run in ``out_dir``, if any."""
-    fs, marks = _fs(spark, f"{out_dir.rstrip('/')}/_published")
+    fs, marks = io.file_system(spark, f"{out_dir.rstrip('/')}/_published")
     if not fs.exists(marks):
         return None
     names = sorted(s.getPath().getName() for s in fs.listStatus(marks))
@@ -130,11 +125,24 @@ def published_run(spark: SparkSession, out_dir: str) -> str | None:
     return f"{out_dir.rstrip('/')}/{names[-1].split('-', 1)[1]}"
 
 
+INPUTS = ("purchases", "customer_profiles", "engagement")
+
+
+def run_home(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT, kind: str = "full-run") -> str:
+    """Folder for the runs on exactly these input files and settings."""
+    settings = hashlib.sha1(repr(cfg).encode()).hexdigest()[:8]
+    return f"{output_root(spark)}/{kind}/{io.input_version(spark, data_dir, INPUTS)}-{settings}"
+
+
+def results(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> str:
+    """Folder of the newest full run on these inputs and settings; runs it if there is none."""
+    home = run_home(spark, data_dir, cfg)
+    if not published_run(spark, home):
+        run(spark, data_dir, home, cfg)
+    return published_run(spark, home)
+
+
 def retention_full_run(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """End-to-end run into the session's output folder; returns the mart."""
-    import hashlib
-
-    tag = hashlib.sha1(f"{data_dir.rstrip('/')}|{cfg.snapshot_date}".encode()).hexdigest()[:12]
-    out = f"{output_root(spark)}/full-run-{tag}"
-    tables = run(spark, data_dir, out, cfg)
+    tables = run(spark, data_dir, run_home(spark, data_dir, cfg), cfg)
     return tables["mart"].select(*[F.col(c) for c in tables["mart"].columns])

@@ -10,8 +10,9 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,12 +35,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def input_version(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> str:
     """Digest of the names, sizes and change times of the files behind input tables."""
     files = []
     for name in names:
-        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        files_of, path = file_system(spark, table_path(data_dir, name))
+        found = files_of.listFiles(path, True)
         while found.hasNext():
             file = found.next()
             files.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
@@ -64,44 +71,86 @@ def read_archetypes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # CSV interchange -----------------------------------------------------------
 
+# An unquoted empty field is a null and a quoted one an empty text, both ways.
 CSV_OPTIONS = {
     "header": "true",
-    # Nulls are written as \N and empty strings as "", so the two stay apart
-    # on the way back (with Spark's default both would read back as null).
-    "nullValue": "\\N",
-    "quoteAll": "false",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "multiLine": "true",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
 }
 
-
-def _csv_options(writer_or_reader):
-    for key, value in CSV_OPTIONS.items():
-        if value is not None:
-            writer_or_reader = writer_or_reader.option(key, value)
-    return writer_or_reader
+# What the texts of a type look like; Spark's casts also take other forms of them.
+_WHOLE = r"^[+-]?\d+$"
+_FORMS = {
+    "bigint": _WHOLE,
+    "int": _WHOLE,
+    "double": r"^[+-]?((\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|Infinity)$|^NaN$",
+    "date": r"^[+-]?\d{4,}-\d\d-\d\d$",
+}
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """Write a headed CSV table, replacing earlier output.
 
     ``single_file`` coalesces to one task and is meant for small summaries
-    only; large tables are written as one part file per partition.
+    only; large tables are written as one part file per partition. A null in a table of
+    a single column is lost, since CSV has no sign for it.
     """
     if single_file:
         df = df.coalesce(1)
-    _csv_options(df.write.mode("overwrite")).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+
+
+def csv_header(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the header of a CSV file, or of the first file of a folder."""
+    return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(path).columns
+
+
+def _typed(text: str, field: T.StructField) -> Column:
+    """The text column ``text`` as the type of ``field``; a value of another type is an error."""
+    kind = field.dataType.simpleString()
+    if kind == "string":
+        return F.col(text).alias(field.name)
+    form = _FORMS.get(kind)
+    if isinstance(field.dataType, T.DecimalType):  # digits beyond the scale must be zeros
+        form = rf"^[+-]?\d*(\.\d{{0,{field.dataType.scale}}}0*)?$"
+    value = F.col(text).try_cast(field.dataType)
+    fits = value.isNotNull() & (F.col(text).rlike(form) if form else F.lit(True))
+    problem = F.concat(F.col("_metadata.file_path"), F.lit(f": column {field.name} holds '"), F.col(text), F.lit(f"', not a value of type {kind}"))
+    checked = F.when(fits | F.col(text).isNull(), value).otherwise(F.raise_error(problem).cast(field.dataType))
+    return checked.alias(field.name)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, multiline: bool = True) -> DataFrame:
+    """Read a headed CSV file, or a folder of part files, with an explicit schema.
+
+    Columns are found by their header names, in any order; others are ignored. A missing
+    column is an error at once. A part file with another header than the first, a row with
+    too few or too many fields, and a value that is not of its column's type stop the
+    query that reads them; the error names the file.
+
+    Texts may hold line breaks, so a file is read by one task. ``multiline=False`` splits
+    large files, where no text has a line break.
+    """
+    # No file holds this mark, so that empty texts stay apart from missing values.
+    reader = spark.read.options(**CSV_OPTIONS, multiLine=multiline, nullValue=uuid.uuid4().hex)
+    names = csv_header(spark, path)
+    missing = [name for name in schema.names if name not in names]
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(missing)}; its header has {', '.join(names)}")
+    texts = T.StructType([T.StructField(name, T.StringType()) for name in names])
+    rows = reader.options(mode="FAILFAST", enforceSchema=False).schema(texts).csv(path)
+    return rows.select(*[_typed(f"`{field.name}`", field) for field in schema])
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a headed CSV table with an explicit schema (no inference)."""
-    reader = _csv_options(spark.read.schema(schema)).option("mode", "FAILFAST")
-    return reader.csv(path)
+def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Rows that one of two tables has more often than the other: ``surplus`` is positive
+    when ``left`` has more. No rows: the tables are equal, whatever the order of rows."""
+    both = left.withColumn("surplus", F.lit(1)).unionByName(right.withColumn("surplus", F.lit(-1)))
+    return both.groupBy(*left.columns).agg(F.sum("surplus").alias("surplus")).where("surplus != 0")
 
 
 # Parquet tables --------------------------------------------------------------

@@ -45,6 +45,10 @@ CUSTOMER_ARCHETYPES = T.StructType(
     ]
 )
 
+# What users bring as CSV: one row per customer, and one per purchase.
+CUSTOMERS_CSV = T.StructType(CUSTOMER_PROFILES.fields[:-1])
+TRANSACTIONS_CSV = T.StructType(PURCHASES.fields[:-1])
+
 INPUTS = {
     "purchases": PURCHASES,
     "customer_profiles": CUSTOMER_PROFILES,
