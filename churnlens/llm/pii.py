@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from .common import read, text_or_empty
 
+DIGITS = "0123456789"
 KINDS = ("email", "ip", "card", "phone")
 # Documents searched for training spans, and windows learned from, at most (in expectation).
 SAMPLE_DOCS = 30_000
@@ -370,10 +371,24 @@ def tagged_spans(text: str, places: list[tuple[int, int]], found: np.ndarray) ->
     return spans
 
 
+def whole_numbers(text: str, spans: list[Span]) -> list[Span]:
+    """The spans, each widened to the ends of the digit runs it cuts, so that a piece of a
+    long number isn't taken for a shorter one. Of spans that then overlap the first stays."""
+    made: list[Span] = []
+    for kind, start, end in sorted(spans, key=lambda s: s[1]):
+        while start and text[start - 1] in DIGITS and text[start] in DIGITS:
+            start -= 1
+        while end < len(text) and text[end] in DIGITS and text[end - 1] in DIGITS:
+            end += 1
+        if not made or start >= made[-1][2]:
+            made.append((kind, start, end))
+    return made
+
+
 def plausible(text: str, span: Span) -> bool:
     """Whether a tagged span has the parts that its kind needs."""
     part = text[span[1] : span[2]]
-    digits = sum(c in "0123456789" for c in part)
+    digits = sum(c in DIGITS for c in part)
     if span[0] == "email":
         return bool(_ADDRESS.search(part))
     if span[0] == "ip":
@@ -390,7 +405,7 @@ def all_spans(texts: list[str], tagger: Tagger | None) -> Iterator[tuple[list[Sp
     found, at = np.concatenate(found) if found else chars, 0
     for text, own in zip(texts, places, strict=True):
         base = pattern_spans(text)
-        more = tagged_spans(text, own, found[at : at + len(own)])
+        more = whole_numbers(text, tagged_spans(text, own, found[at : at + len(own)]))
         at += len(own)
         free = [s for s in more if plausible(text, s) and all(s[2] <= a or s[1] >= b for _, a, b in base)]
         yield base, sorted(base + free, key=lambda s: (KINDS.index(s[0]), s[1]))

@@ -144,3 +144,12 @@ def test_spaced_addresses_are_found_whole(spark):
 def test_without_matches_the_patterns_work_alone(spark):
     assert pii.learned(R.table(spark, ["nothing here", None])) is None
     assert pii.found_in(R.table(spark, []), None).count() == 0
+
+
+def test_tagged_pieces_of_a_number_become_the_whole_number():
+    text = "no 5731080387325255, call 0301234567 x"  # numbers made up for the test
+    spans = [("phone", 3, 18), ("card", 18, 19), ("phone", 28, 36)]
+    whole = pii.whole_numbers(text, spans)
+    assert whole == [("phone", 3, 19), ("phone", 26, 36)]
+    assert [pii.plausible(text, s) for s in whole] == [False, True]
+    assert pii.whole_numbers("", []) == []
