@@ -24,8 +24,9 @@ from ..operators import features as FT
 from ..operators import history as HS
 from ..operators import ingest as IN
 from ..operators import models as MD
+from ..operators import names as NM
 from ..operators import reports as RP
-from ..operators import ranking, rfm
+from ..operators import ranking, revenue, rfm, rhythm
 from ..operators import sampling as SP
 from . import pipeline
 from . import training as TR
@@ -208,6 +209,44 @@ def input_quality_report(spark: SparkSession, data_dir: str, cfg: C.RetentionCon
     )
 
 
+def _spelling_names(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Counts of all attribute values, and the published names of their spellings."""
+    counts = NM.value_counts(io.read_profiles(spark, data_dir), NM.PROFILE_NAMES).unionByName(
+        NM.value_counts(io.read_purchases(spark, data_dir), NM.PURCHASE_NAMES)
+    )
+    counts = tables.publish(counts, home(spark, data_dir), "attribute_values")
+    return counts, tables.publish(NM.spelling_names(counts), home(spark, data_dir), "spelling_names")
+
+
+def standard_names(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """Standard name of every gender, region, channel and category. Also publishes the
+    current customers and the clean purchases with standard names."""
+    counts, names = _spelling_names(spark, data_dir)
+    customers = FT.current_profiles(io.read_profiles(spark, data_dir)).select(*IN.PROFILE_COLUMNS, "versions")
+    customers = NM.with_standard_names(customers, names, NM.PROFILE_NAMES)
+    tables.publish(customers, home(spark, data_dir), "customers_standard")
+    clean = NM.with_standard_names(IN.clean_purchases(io.read_purchases(spark, data_dir)), names, NM.PURCHASE_NAMES)
+    clean = IN.with_purchase_month(clean).repartitionByRange("purchase_month", "transaction_id")
+    tables.publish(clean, home(spark, data_dir), "purchases_standard", "purchase_month")
+    return NM.standard_names(counts, names)
+
+
+# Buying behaviour --------------------------------------------------------------------
+
+
+def overdue_customers(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """Active customers silent for longer than their own buying rhythm."""
+    valid = rfm.valid_purchases(io.read_purchases(spark, data_dir))
+    return rhythm.overdue_customers(valid, io.read_profiles(spark, data_dir), cfg)
+
+
+def regional_revenue_by_month(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """Monthly revenue by the region and channel that customers had when they bought."""
+    valid = rfm.valid_purchases(io.read_purchases(spark, data_dir))
+    _, names = _spelling_names(spark, data_dir)
+    return revenue.regional_revenue_by_month(valid, io.read_profiles(spark, data_dir), names, cfg)
+
+
 # Model inputs ----------------------------------------------------------------------
 
 
