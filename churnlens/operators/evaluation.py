@@ -10,6 +10,7 @@ the distinct scores; nothing is collected.
 
 from __future__ import annotations
 
+from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -162,6 +163,17 @@ def calibration(scored: DataFrame, label="churned", score="churn_probability", k
     )
 
 
+def isotonic(scored: DataFrame, label="churned", score="churn_probability", output="calibrated") -> IsotonicRegressionModel:
+    """The never-falling function of ``score`` that fits ``label`` best by least squares.
+
+    Between two scores it interpolates, beyond the lowest and highest it stays level. It
+    learns from one row per distinct score, weighted by the rows behind it.
+    """
+    points = scored.groupBy(score).agg(F.avg(F.col(label).cast("double")).alias("_rate"), F.count("*").cast("double").alias("_rows"))
+    fit = IsotonicRegression(featuresCol=score, labelCol="_rate", weightCol="_rows", predictionCol=output)
+    return fit.fit(points)
+
+
 def choose_winner(metrics: DataFrame, model="model") -> DataFrame:
     """Mark the better model: higher rounded AUC, boosted trees on a tie."""
     tree = F.max(F.when(F.col(model) == C.MODEL_TREE, F.col("roc_auc")))

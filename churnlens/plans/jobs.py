@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config as C
+from ..functions import expressions as X
 from ..operators import approx as AP
 from ..operators import clusters as CL
 from ..operators import evaluation as EV
@@ -327,6 +328,22 @@ def winner_probability_calibration(spark: SparkSession, data_dir: str, cfg: C.Re
     return EV.calibration(_held_out(spark, data_dir, cfg, winner))
 
 
+def calibrated_churn_scores(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """The winning model's scores as churn probabilities: of the customers given 0.7, about
+    70% are churned. Corrected on the held-out customers, whom the model did not learn from."""
+    run, feats = _model_run(spark, data_dir, cfg), features(spark, data_dir, cfg)
+    held_out = SP.stratified_split(feats, cfg=cfg).select("customer_id", "is_test")
+    raw = MD.with_probability(TR.load_model(run), feats).select(
+        "customer_id", "churned", F.col("churn_probability").alias("raw_probability")
+    )
+    scored = ranking.checkpoint(raw.join(held_out, "customer_id"))
+    curve = EV.isotonic(scored.where("is_test"), score="raw_probability", output="churn_probability")
+    tier = X.risk_tier_expr(X.round_binary(F.col("churn_probability"), 4), cfg.high_risk_threshold, cfg.medium_risk_threshold)
+    return curve.transform(scored).select(
+        "customer_id", "is_test", "churned", "raw_probability", "churn_probability", tier.alias("risk_tier")
+    )
+
+
 def churn_explanations(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """How much each feature raised or lowered every customer's churn score."""
     model = _model_run(spark, data_dir, cfg) + "/churn_model"

@@ -53,6 +53,22 @@ def input_version(spark: SparkSession, data_dir: str, names: tuple[str, ...]) ->
     return hashlib.sha1(repr(sorted(files)).encode()).hexdigest()[:16]
 
 
+def matching_files(spark: SparkSession, pattern: str) -> dict[str, str]:
+    """Size and change time of every data file that ``pattern`` matches, also in folders."""
+    files, path = file_system(spark, pattern)
+    found, todo = {}, list(files.globStatus(path) or [])
+    while todo:
+        entry = todo.pop()
+        name = entry.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if entry.isDirectory():
+            todo += list(files.listStatus(entry.getPath()))
+        else:
+            found[entry.getPath().toString()] = f"{entry.getLen()}:{entry.getModificationTime()}"
+    return found
+
+
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchases")
 

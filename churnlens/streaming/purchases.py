@@ -21,6 +21,9 @@ row of the latest batch (:func:`latest_per_key`).
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -29,12 +32,15 @@ from .. import config as C
 from ..functions import expressions as X
 from ..operators import ingest as IN
 from ..operators import rfm
-from ..sources import schemas
+from ..sources import io, schemas, tables
 from ..session import checkpoint_root
 
 
+PURCHASE_FILES = "purchases*.parquet"
+
+
 def purchase_stream(
-    spark: SparkSession, folder: str, file_pattern: str = "purchases*.parquet", max_files: int | None = None
+    spark: SparkSession, folder: str, file_pattern: str = PURCHASE_FILES, max_files: int | None = None
 ) -> DataFrame:
     """Stream of the purchase loads in ``folder``, each a file or a folder of part files.
 
@@ -208,31 +214,54 @@ def _run(queries: list[StreamingQuery]) -> None:
             raise q.exception()
 
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    import hashlib
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+
+def _read_all(spark: SparkSession, data_dir: str, name: str, start) -> str:
+    """Run the streams that ``start`` begins over every purchase file not read yet; returns
+    the folder of their tables.
+
+    Progress belongs to the files read so far. When one of them was replaced or has gone,
+    the purchases are a new export: they are read from the start into new tables, so that
+    nothing counts twice. State is kept on disk, because it holds every transaction.
+    """
+    pattern = f"{data_dir.rstrip('/')}/{PURCHASE_FILES}"
     tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     base = f"{checkpoint_root(spark)}/churnlens-streams/{tag}/{name}"
-    return f"{base}/tables", f"{base}/checkpoints"
+    known = tables.current(spark, base, "files_read")
+    rows = known.collect() if known else []
+    read, files = {r["file"]: r["state"] for r in rows}, io.matching_files(spark, pattern)
+    same = rows and all(files.get(file) == state for file, state in read.items())
+    export = rows[0]["export"] if same else uuid.uuid4().hex[:12]
+    while True:
+        if files != read:
+            noted = [(export, file, state) for file, state in files.items()]
+            noted = spark.createDataFrame(noted, "export string, file string, state string")
+            tables.publish(noted.coalesce(1), base, "files_read")
+        before = spark.conf.get(STATE_STORE)
+        spark.conf.set(STATE_STORE, ON_DISK)
+        try:
+            _run(start(spark, purchase_stream(spark, data_dir), f"{base}/{export}/tables", f"{base}/{export}/checkpoints"))
+        finally:
+            spark.conf.set(STATE_STORE, before)
+        read, files = files, io.matching_files(spark, pattern)
+        if files == read:  # otherwise more arrived meanwhile
+            break
+    return f"{base}/{export}/tables"
 
 
 def purchase_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the purchase stream over every file present, then return the clean table."""
-    out, ck = _stream_dirs(spark, data_dir, "purchase_ingest")
-    _run(start_purchase_ingest(spark, purchase_stream(spark, data_dir), out, ck))
-    return clean_purchase_table(spark, out)
+    return clean_purchase_table(spark, _read_all(spark, data_dir, "purchase_ingest", start_purchase_ingest))
 
 
 def rfm_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, data_dir, "rfm_metrics")
-    _run(start_rfm_metrics(spark, purchase_stream(spark, data_dir), out, ck))
-    return rfm_metrics_table(spark, out)
+    return rfm_metrics_table(spark, _read_all(spark, data_dir, "rfm_metrics", start_rfm_metrics))
 
 
 def ingest_lag_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    out, ck = _stream_dirs(spark, data_dir, "ingest_lag")
-    _run(start_ingest_lag(spark, purchase_stream(spark, data_dir), out, ck))
-    return ingest_lag_table(spark, out)
+    return ingest_lag_table(spark, _read_all(spark, data_dir, "ingest_lag", start_ingest_lag))
 
 
 # Reference SQL (DuckDB) over the whole purchases table, used by the tests.

@@ -64,3 +64,34 @@ def test_stopped_refresh_leaves_the_published_model(spark, data_root, tmp_path,
         RT.refresh_model(spark, folder, registry, dt.date(2025, 12, 31), CFG)
     assert pipeline.published_run(spark, registry) == published
     assert RT.TR.load_model(published).stages
+
+
+def test_alerts_name_customers_who_became_high_risk(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = RT.churn_alerts(spark, folder, CFG).collect()
+    assert rows and all(r["churn_probability"] >= 0.66 for r in rows)
+    assert all(r["previous_probability"] is None or r["previous_probability"] < 0.66 for r in rows)
+    assert rows == sorted(rows, key=lambda r: (-r["churn_probability"], r["customer_id"]))
+    assert RT.churn_alerts(spark, folder, CFG, CFG.snapshot_date).count() == 0
+
+
+def least_squares(points: list[tuple[float, int]]) -> dict[float, float]:
+    """Best never-falling fit by pooling neighbours that fall."""
+    pools: list[list] = []
+    for x in sorted({x for x, _ in points}):
+        labels = [y for at, y in points if at == x]
+        pools.append([sum(labels), len(labels), [x]])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            total, n, xs = pools.pop()
+            pools[-1] = [pools[-1][0] + total, pools[-1][1] + n, pools[-1][2] + xs]
+    return {x: total / n for total, n, xs in pools for x in xs}
+
+
+def test_calibrated_scores_fit_the_held_out_customers_best(spark, data_root):
+    rows = jobs.calibrated_churn_scores(spark, f"{data_root}/sf0.001", CFG).collect()
+    test = [r for r in rows if r["is_test"]]
+    expected = least_squares([(r["raw_probability"], r["churned"]) for r in test])
+    assert all(r["churn_probability"] == pytest.approx(expected[r["raw_probability"]], abs=1e-6) for r in test)
+    ordered = [r["churn_probability"] for r in sorted(rows, key=lambda r: r["raw_probability"])]
+    assert all(a <= b + 1e-12 for a, b in zip(ordered, ordered[1:])) and 0 <= ordered[0] <= ordered[-1] <= 1
+    assert len(rows) == jobs.features(spark, f"{data_root}/sf0.001").count()
