@@ -4,11 +4,15 @@ Vectors with the same label are linked when their cosine is at least ``THRESHOLD
 A vector is rotated at random and reduced to the signs of its coordinates. Groups of
 these bits are hash keys: similar vectors agree on most bits, so with enough groups
 linked vectors share a key in one of them (all but ``MISSED`` of those right at the
-threshold; closer ones more surely). Inside a key the code of one vector and the
-rotated other give an unbiased estimate of their cosine, once divided by the stored
-correction factor (the inner product of the vector with its own code). Pairs whose
-confidence bound stays below the threshold are dropped; the rest are computed again
-exactly, in double precision.
+threshold; closer ones more surely).
+
+Two passes go over the keys. The first moves bits only: the share of bits in which two
+vectors differ estimates their angle, and a vector stays under a key when its confidence
+bound leaves a possible partner there. The second fetches the vectors that stay. The
+code of one and the rotated other give an unbiased estimate of their cosine, once
+divided by the stored correction factor (the inner product of the vector with its own
+code). Pairs whose confidence bound stays below the threshold are dropped; the rest are
+computed again exactly, in double precision.
 
 Equal vectors are compared once. Keys with very many vectors are cut into blocks and
 each pair of blocks is a separate piece of work. Pairs never leave their task: it
@@ -64,40 +68,60 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def coded(vectors: np.ndarray, bits: int, tables: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Signs under the first rotation, correction factors, and the keys (vector x table)."""
+    """Signs under all rotations, correction factors, and the keys (vector x table)."""
     size, unit = vectors.shape[1], _unit(vectors)
     signs = np.hstack([unit @ rotation(size, i).T > 0 for i in range(-(-bits * tables // size))])
     code = np.where(signs[:, :size], 1, -1) / math.sqrt(size)
     factor = (code * (unit @ rotation(size, 0).T)).sum(1)
     keys = signs[:, : bits * tables].reshape(len(vectors), tables, bits) @ (1 << np.arange(bits, dtype=np.int64))
-    return np.packbits(signs[:, :size], axis=1), factor, keys
+    return signs, factor, keys
+
+
+def _parts(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[int, pd.DataFrame, np.ndarray]]:
+    """Rows with vectors of one size, a thousand at a time, and these vectors."""
+    for rows in batches:
+        for size, same in rows.groupby(rows["embedding"].map(len)):
+            for at in range(0, len(same), 1000):
+                part = same.iloc[at : at + 1000]
+                yield size, part, np.stack(part["embedding"].to_numpy())
+
+
+def _bits_by_key(bits: int, tables: int):
+    """One row per vector and table, with the signs under all rotations."""
+
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for size, part, vectors in _parts(batches):
+            signs, _, keys = coded(vectors, bits, tables)
+            once = pd.DataFrame(
+                {"id": part["id"].to_numpy(), "label": part["label"].to_numpy(), "signs": [s.tobytes() for s in np.packbits(signs, axis=1)]}
+            )
+            yield once.loc[np.repeat(np.arange(len(part)), tables)].assign(
+                size=size, table=np.tile(np.arange(tables), len(part)), key=keys.ravel()
+            )
+
+    return work
 
 
-def _keyed(bits: int, tables: int):
-    """One row per vector and table, with all that comparing it needs."""
+def _vectors_by_key(bits: int, tables: int):
+    """One row per vector and each of its ``stays`` tables, with all that comparing it needs."""
 
     def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            for size, same in rows.groupby(rows["embedding"].map(len)):
-                for at in range(0, len(same), 1000):
-                    part = same.iloc[at : at + 1000]
-                    vectors = np.stack(part["embedding"].to_numpy())
-                    codes, factors, keys = coded(vectors, bits, tables)
-                    n = len(part)
-                    once = pd.DataFrame(
-                        {
-                            "id": part["id"].to_numpy(),
-                            "label": part["label"].to_numpy(),
-                            "copies": part["copies"].to_numpy(),
-                            "vector": [v.astype(np.float32).tobytes() for v in vectors],
-                            "code": [c.tobytes() for c in codes],
-                            "factor": factors,
-                            "keys": [k.tobytes() for k in keys],
-                        }
-                    )
-                    yield once.loc[np.repeat(np.arange(n), tables)].assign(
-                        size=size, table=np.tile(np.arange(tables), n), key=keys.ravel()
-                    )
+        for size, part, vectors in _parts(batches):
+            signs, factors, keys = coded(vectors, bits, tables)
+            once = pd.DataFrame(
+                {
+                    "id": part["id"].to_numpy(),
+                    "label": part["label"].to_numpy(),
+                    "copies": part["copies"].to_numpy(),
+                    "vector": [v.astype(np.float32).tobytes() for v in vectors],
+                    "code": [c.tobytes() for c in np.packbits(signs[:, :size], axis=1)],
+                    "factor": factors,
+                    "keys": [k.tobytes() for k in keys],
+                }
+            )
+            row = np.repeat(np.arange(len(part)), part["stays"].map(len))
+            table = np.concatenate(part["stays"].to_numpy())
+            yield once.loc[row].assign(size=size, table=table, key=keys[row, table])
 
     return work
 
@@ -120,32 +144,52 @@ def _whole_groups(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd
 GROUP = ["label", "size", "table", "key", "low", "high"]
 
 
-def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in _whole_groups(batches, GROUP):
-        for _, same in rows.groupby("size"):
-            yield _links(same)
+def _compared(compare):
+    def work(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in _whole_groups(batches, GROUP):
+            for _, same in rows.groupby("size"):
+                yield compare(same)
+
+    return work
+
+
+def _pairs(rows: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Positions of all pairs within each group of sorted rows, in turns of at most one pair a row."""
+    columns = rows[GROUP].to_numpy()
+    group = np.append(0, np.cumsum((columns[1:] != columns[:-1]).any(1)))
+    block, single = rows["block"].to_numpy(), (rows["low"] == rows["high"]).to_numpy()
+    for gap in range(1, int(np.bincount(group).max())):
+        a = np.flatnonzero(group[:-gap] == group[gap:])
+        a = a[single[a] | (block[a] != block[a + gap])]
+        yield a, a + gap
+
+
+def _possible(rows: pd.DataFrame) -> pd.DataFrame:
+    """The rows that may be linked with another one of their group, judged by signs alone."""
+    signs = np.frombuffer(b"".join(rows["signs"]), np.uint8).reshape(len(rows), -1)
+    size, apart = 8 * signs.shape[1], math.acos(THRESHOLD) / math.pi
+    most = size * apart + SURE * math.sqrt(size * apart * (1 - apart))
+    stays = np.zeros(len(rows), bool)
+    for a, b in _pairs(rows):
+        near = np.bitwise_count(signs[a] ^ signs[b]).sum(1) <= most
+        stays[a[near]] = stays[b[near]] = True
+    return rows.loc[stays, ["id", "table"]]
 
 
 def _links(rows: pd.DataFrame) -> pd.DataFrame:
     """Links between the vectors of each group of sorted rows."""
     size = int(rows["size"].iloc[0])
-    columns = rows[GROUP].to_numpy()
-    group = np.append(0, np.cumsum((columns[1:] != columns[:-1]).any(1)))
     exact = _unit(np.frombuffer(b"".join(rows["vector"]), np.float32).reshape(-1, size))
     codes = np.frombuffer(b"".join(rows["code"]), np.uint8).reshape(len(rows), -1)
     code = np.where(np.unpackbits(codes, axis=1, count=size), 1, -1).astype(np.float32)
     rotated = (exact @ rotation(size, 0).T).astype(np.float32)
     factor = rows["factor"].to_numpy()
     keys = np.frombuffer(b"".join(rows["keys"]), np.int64).reshape(len(rows), -1)
-    table, block = rows["table"].to_numpy(), rows["block"].to_numpy()
+    table = rows["table"].to_numpy()
     # How far an estimate may fall short of the threshold for a pair right at it.
     short = SURE * math.sqrt(1 - THRESHOLD**2) * np.sqrt(np.maximum(1 - factor**2, 0)) / factor / math.sqrt(max(size - 1, 1))
     found = []
-    for gap in range(1, int(np.bincount(group).max())):
-        a = np.flatnonzero(group[:-gap] == group[gap:])
-        b = a + gap
-        across = (rows["low"].to_numpy()[a] == rows["high"].to_numpy()[a]) | (block[a] != block[b])
-        a, b = a[across], b[across]
+    for a, b in _pairs(rows):
         estimate = np.einsum("ij,ij->i", rotated[a], code[b]) / (factor[b] * math.sqrt(size))
         near = estimate >= THRESHOLD - short[b]
         a, b = a[near], b[near]
@@ -169,16 +213,8 @@ def _links(rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"id": ids[some], "n": counts[some].astype(np.int64), "other": ids[root[some]]})
 
 
-def links(distinct: DataFrame, most: int) -> DataFrame:
-    """Partial link counts ``n`` of vectors ``id``, each with another vector of its component.
-
-    ``distinct`` has id, label, embedding and copies; no label has more than ``most`` rows.
-    """
-    bits, tables = tables_for(most)
-    schema = (
-        "id long, label long, copies long, vector binary, code binary, factor double, keys binary, size long, table long, key long"
-    )
-    keyed = stored(distinct.mapInPandas(_keyed(bits, tables), schema), "binary-codes")
+def _within_keys(keyed: DataFrame, compare, schema: str) -> DataFrame:
+    """``compare`` applied to the rows of each key, or of each pair of blocks of a large one."""
     key = ["label", "size", "table", "key"]
     large = stored(keyed.groupBy(*key).count().where(F.col("count") > BLOCK), "large-keys")
     blocks = F.coalesce(F.ceil(F.col("count") / BLOCK), F.lit(1))
@@ -191,7 +227,21 @@ def links(distinct: DataFrame, most: int) -> DataFrame:
         .withColumn("high", F.greatest("block", "with"))
         .drop("count", "blocks", "with")
     )
-    return pieces.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInPandas(_compared, LINKS)
+    return pieces.repartition(*GROUP).sortWithinPartitions(*GROUP).mapInPandas(_compared(compare), schema)
+
+
+def links(distinct: DataFrame, most: int) -> DataFrame:
+    """Partial link counts ``n`` of vectors ``id``, each with another vector of its component.
+
+    ``distinct`` has id, label, embedding and copies; no label has more than ``most`` rows.
+    """
+    bits, tables = tables_for(most)
+    signs = "id long, label long, signs binary, size long, table long, key long"
+    keyed = stored(distinct.select("id", "label", "embedding").mapInPandas(_bits_by_key(bits, tables), signs), "binary-codes")
+    possible = _within_keys(keyed, _possible, "id long, table long").groupBy("id").agg(F.collect_set("table").alias("stays"))
+    near = distinct.join(stored(possible, "possible-links"), "id")
+    vectors = "id long, label long, copies long, vector binary, code binary, factor double, keys binary, size long, table long, key long"
+    return _within_keys(stored(near.mapInPandas(_vectors_by_key(bits, tables), vectors), "near-vectors"), _links, LINKS)
 
 
 def linked(vectors: DataFrame) -> DataFrame:
