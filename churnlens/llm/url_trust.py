@@ -9,7 +9,11 @@ Trust flows along links (whom trusted hosts link to), distrust against them (who
 to blocked hosts), both as personalised PageRank over the host graph. A host is blocked
 when its distrust reaches ``BLOCK_SCORE`` and exceeds its trust. Unless the rules block
 most of a host's pages, only distrust from other hosts counts against it: neither its own
-seed nor what comes back of that through circles of links. Hosts that neither reaches are
+seed nor what comes back of that through circles of links. To find what comes back, such
+hosts are spread over ``GROUPS`` random groups and distrust is traced once per group, so
+the work does not grow with the square of their number. A host's own group is left out;
+of two such groupings the one that leaves more distrust counts, since a host rarely shares
+both with another that distrusts it. Hosts that neither trust nor distrust reaches are
 allowed.
 
 A null URL, or one without ``://``, has an empty host and path, fits no rule and is
@@ -35,6 +39,7 @@ DAMPING = 0.85
 BLOCK_SCORE = 0.05
 TOLERANCE = 1e-4
 MAX_STEPS = 60
+GROUPS = 64
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
@@ -114,6 +119,11 @@ def propagated(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     return scores
 
 
+def _group(grouping: int) -> Column:
+    """Random group of a host, one of ``GROUPS`` in each grouping."""
+    return F.concat_ws(":", F.lit(grouping), F.pmod(F.xxhash64("host", F.lit(grouping)), F.lit(GROUPS)))
+
+
 def _share(verdict: str) -> Column:
     return F.avg(F.coalesce(F.col("best.verdict") == verdict, F.lit(False)).cast("double"))
 
@@ -146,8 +156,9 @@ def judged(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> Data
     seed = F.when(F.col("blocked") <= 0.5, F.col("blocked") * (1 - DAMPING)).otherwise(0)
     scored = checkpointed(hosts.join(by_host, "host", "left").withColumn("distrust", F.col("distrust") - seed))
     doubtful = scored.where(bad & (F.col("blocked") > 0) & (F.col("blocked") <= 0.5))
-    own = propagated(edges, doubtful.selectExpr("'distrust' as kind", "host as origin", "host", "blocked as weight"))
-    returned = own.where("origin = host").select("host", F.col("score").alias("own"))
+    seeds = doubtful.withColumn("origin", F.explode(F.array(_group(0), _group(1))))
+    own = propagated(edges, seeds.selectExpr("'distrust' as kind", "origin", "host", "blocked as weight"))
+    returned = own.join(seeds.select("host", "origin"), ["host", "origin"]).groupBy("host").agg(F.min("score").alias("own"))
     told = stored(
         scored.join(returned, "host", "left")
         .withColumn("distrust", F.col("distrust") - F.coalesce(F.col("own") - seed, F.lit(0)))
