@@ -114,7 +114,7 @@ def churn_effects(spark: SparkSession, model_dir: str, features: DataFrame) -> D
     """Per customer: the model's score, and by how much every feature raised or lowered it
     from ``base_score``, the score expected of an unknown customer.
 
-    ``model_dir`` holds a saved scoring pipeline and ``features`` the feature table.
+    ``model_dir`` holds a saved pipeline and ``features`` the feature table with its codes.
     """
     model = PipelineModel.load(model_dir)
     base, leaves = saved_leaves(spark, model_dir, model)

@@ -4,24 +4,27 @@ the saved scoring pipeline.
 
 Category codes are plain numbers (0..k-1 in code point order of the text,
 missing values coded as the text 'nan'); the code columns carry no nominal
-metadata, so the trees split them as ordered numbers. The saved model is one
-``PipelineModel`` holding the encoders, the imputer, the assembler and the
-classifier, so scoring new data needs nothing else; unseen category values
-get the extra code k.
+metadata, so the trees split them as ordered numbers. The codes are a table
+that is joined to the rows, so a column may have any number of values. A saved
+:class:`ChurnModel` holds that table beside the fitted imputer, assembler and
+classifier, so scoring new data needs nothing else; unseen category values get
+the extra code k.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier
-from pyspark.ml.feature import Imputer, SQLTransformer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import expressions as X
-from . import sampling
+from . import ranking, sampling
 from .features import CHURN_FEATURES_SQL as _F
 
 MISSING_TEXT = "nan"
@@ -29,64 +32,51 @@ FEATURE_MATRIX_COLUMNS = ["customer_id", *C.FEATURES, "churned"]
 
 
 def label_codes(features: DataFrame, columns=C.CATEGORICAL_FEATURES) -> DataFrame:
-    """``column_name, value, code``: distinct values in code point order, from 0.
+    """``column_name, value, code``: distinct values in code point order, from 0."""
+    cells = F.array(
+        *[F.struct(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(MISSING_TEXT)).alias("value")) for c in columns]
+    )
+    vocabulary = features.select(F.inline(cells)).distinct()
+    ranked = ranking.with_positions(vocabulary, ["value"], ["column_name"], position="_rank")
+    return ranked.select("column_name", "value", (F.col("_rank") - 1).cast("int").alias("code"))
 
-    The window runs over the distinct values of each column (a vocabulary,
-    not customer-sized data).
-    """
-    parts = None
+
+def with_codes(rows: DataFrame, codes: DataFrame, columns=C.CATEGORICAL_FEATURES) -> DataFrame:
+    """``rows`` with the ``<column>_enc`` codes; a value without a code gets the number of
+    the column's codes. Spark chooses each join from the measured size of the code table."""
+    unseen = {r["column_name"]: r["count"] for r in codes.groupBy("column_name").count().collect()}
+    out = rows
     for c in columns:
-        part = features.select(F.lit(c).alias("column_name"), F.coalesce(F.col(c), F.lit(MISSING_TEXT)).alias("value"))
-        parts = part if parts is None else parts.unionByName(part)
-    vocab = parts.distinct()
-    code = F.row_number().over(Window.partitionBy("column_name").orderBy("value")) - 1
-    return vocab.withColumn("code", code.cast("int"))
-
-
-def vocabularies(codes: DataFrame, columns=C.CATEGORICAL_FEATURES) -> dict[str, list[str]]:
-    """Code tables as ordered label lists, for the scoring pipeline."""
-    rows = codes.orderBy("column_name", "code").collect()
-    out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
-        out[r["column_name"]].append(r["value"])
+        table = codes.where(F.col("column_name") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code"))
+        out = out.join(table, F.coalesce(out[c], F.lit(MISSING_TEXT)) == table["__value"], "left")
+        code = F.coalesce("__code", F.lit(unseen.get(c, 0))).cast("int")
+        out = out.withColumn(f"{c}_enc", code).drop("__value", "__code")
     return out
 
 
-def encoder_stages(vocab: dict[str, list[str]]) -> list:
-    """Stages that add the ``<column>_enc`` integer codes."""
-    cols = list(vocab)
-    fill = SQLTransformer(
-        statement="SELECT *, "
-        + ", ".join(f"coalesce({c}, '{MISSING_TEXT}') AS __{c}_text" for c in cols)
-        + " FROM __THIS__"
-    )
-    index = StringIndexerModel.from_arrays_of_labels(
-        [vocab[c] for c in cols],
-        inputCols=[f"__{c}_text" for c in cols],
-        outputCols=[f"__{c}_index" for c in cols],
-        handleInvalid="keep",
-    )
-    # A cast yields a fresh column without the nominal tag of the indexer.
-    plain = SQLTransformer(
-        statement="SELECT *, " + ", ".join(f"CAST(__{c}_index AS INT) AS {c}_enc" for c in cols) + " FROM __THIS__"
-    )
-    return [fill, index, plain]
+def feature_matrix(features: DataFrame, codes: DataFrame) -> DataFrame:
+    """The 14 features (nulls kept) and the label per current customer."""
+    return with_codes(features, codes).select(*FEATURE_MATRIX_COLUMNS)
 
 
-def feature_matrix(features: DataFrame, codes: DataFrame) -> DataFrame:
-    """The 14 features (nulls kept) and the label per current customer.
+@dataclass
+class ChurnModel:
+    """A fitted pipeline and the category codes it learned with."""
 
-    Codes are joined from the code table, which has one row per distinct
-    category value; Spark chooses the join from its measured size.
-    """
-    out = features
-    for c in C.CATEGORICAL_FEATURES:
-        table = codes.where(F.col("column_name") == c).select(
-            F.col("value").alias(f"__{c}_text"), F.col("code").alias(f"{c}_enc")
-        )
-        out = out.withColumn(f"__{c}_text", F.coalesce(F.col(c), F.lit(MISSING_TEXT)))
-        out = out.join(table, f"__{c}_text", "left")
-    return out.select(*FEATURE_MATRIX_COLUMNS)
+    codes: DataFrame
+    pipeline: PipelineModel
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        return self.pipeline.transform(with_codes(rows, self.codes))
+
+    def save(self, folder: str) -> None:
+        """Write both parts to a new folder."""
+        self.codes.write.parquet(f"{folder}/codes")
+        self.pipeline.save(f"{folder}/pipeline")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ChurnModel:
+        return cls(spark.read.parquet(f"{folder}/codes"), PipelineModel.load(f"{folder}/pipeline"))
 
 
 def fit_imputer(matrix: DataFrame, rank_error: float = 0.001):
@@ -153,27 +143,22 @@ def boosted_learner(cfg: C.RetentionConfig, weight_col: str | None) -> GBTClassi
     return GBTClassifier(**kwargs)
 
 
-def prepare_stages(vocab: dict[str, list[str]], imputer_model) -> list:
-    """Encoding, numeric casts, imputation and assembly, without the learner."""
-    return [*encoder_stages(vocab), imputer_model, assembler()]
-
-
-def fit_pipelines(
+def fit_models(
     train_features: DataFrame,
     all_features: DataFrame,
-    vocab: dict[str, list[str]],
+    codes: DataFrame,
     weights: dict[str, dict[int, float]],
     cfg: C.RetentionConfig = C.DEFAULT,
-) -> dict[str, PipelineModel]:
-    """Fit the models named in ``weights`` and return their full scoring pipelines.
+) -> dict[str, ChurnModel]:
+    """Fit the models named in ``weights``.
 
     The rows are encoded, imputed and kept once for all learners. The imputer's
     medians come from all current customers (no label is involved); the learners
     see only ``train_features``. Training rows are ordered by customer id so that
     MLlib's sampling does not depend on the input's row order.
     """
-    stages = prepare_stages(vocab, fit_imputer(all_features))
-    prepared = PipelineModel(stages=stages).transform(train_features)
+    stages = [fit_imputer(all_features), assembler()]
+    prepared = PipelineModel(stages=stages).transform(with_codes(train_features, codes))
     for name, by_label in weights.items():
         prepared = prepared.withColumn(f"__weight_{name}", sampling.weight_column("churned", by_label))
     prepared = prepared.select("customer_id", "features", "churned", *[f"__weight_{name}" for name in weights])
@@ -181,13 +166,14 @@ def fit_pipelines(
     try:
         learners = {C.MODEL_TREE: tree_learner, C.MODEL_BOOSTED: boosted_learner}
         return {
-            name: PipelineModel(stages=[*stages, learners[name](cfg, f"__weight_{name}").fit(prepared)]) for name in weights
+            name: ChurnModel(codes, PipelineModel(stages=[*stages, learners[name](cfg, f"__weight_{name}").fit(prepared)]))
+            for name in weights
         }
     finally:
         prepared.unpersist()
 
 
-def with_probability(model: PipelineModel, rows: DataFrame, digits: int | None = None) -> DataFrame:
+def with_probability(model: ChurnModel, rows: DataFrame, digits: int | None = None) -> DataFrame:
     """``rows`` with the model's ``churn_probability``, rounded if ``digits`` is given."""
     p = vector_to_array("probability").getItem(1)
     if digits is not None:
@@ -195,9 +181,9 @@ def with_probability(model: PipelineModel, rows: DataFrame, digits: int | None =
     return model.transform(rows).select(*rows.columns, p.alias("churn_probability"))
 
 
-def feature_importance(model: PipelineModel) -> list[tuple[str, float]]:
+def feature_importance(model: ChurnModel) -> list[tuple[str, float]]:
     """The classifier's impurity-based importances, paired with feature names."""
-    learner = model.stages[-1]
+    learner = model.pipeline.stages[-1]
     values = learner.featureImportances.toArray().tolist()
     return list(zip(C.FEATURES, [float(v) for v in values]))
 

@@ -333,7 +333,7 @@ def calibrated_churn_scores(spark: SparkSession, data_dir: str, cfg: C.Retention
     70% are churned. Corrected on the held-out customers, whom the model did not learn from."""
     run, feats = _model_run(spark, data_dir, cfg), features(spark, data_dir, cfg)
     held_out = SP.stratified_split(feats, cfg=cfg).select("customer_id", "is_test")
-    raw = MD.with_probability(TR.load_model(run), feats).select(
+    raw = MD.with_probability(TR.load_model(spark, run), feats).select(
         "customer_id", "churned", F.col("churn_probability").alias("raw_probability")
     )
     scored = ranking.checkpoint(raw.join(held_out, "customer_id"))
@@ -346,8 +346,9 @@ def calibrated_churn_scores(spark: SparkSession, data_dir: str, cfg: C.Retention
 
 def churn_explanations(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """How much each feature raised or lowered every customer's churn score."""
-    model = _model_run(spark, data_dir, cfg) + "/churn_model"
-    return EX.churn_effects(spark, model, features(spark, data_dir, cfg))
+    run = _model_run(spark, data_dir, cfg)
+    rows = MD.with_codes(features(spark, data_dir, cfg), TR.load_model(spark, run).codes)
+    return EX.churn_effects(spark, f"{run}/churn_model/pipeline", rows)
 
 
 def kmeans_segments(

@@ -10,9 +10,9 @@ the confusion matrix and ROC points, and saves the winning pipeline.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from ..operators import evaluation as EV
 from ..operators import mart as MT
 from ..operators import models as MD
 from ..operators import sampling as SP
+from ..session import output_root
 from ..sources import io
 
 PREDICTION_COLUMNS = [
@@ -46,28 +47,31 @@ class TrainingResult:
     test_scores: DataFrame  # model, customer_id, churned, churn_probability, predicted
     metrics: DataFrame  # model, five metrics, is_winner
     winner: str
-    model: PipelineModel
+    model: MD.ChurnModel
     importances: list
     predictions: DataFrame
 
 
+def stored_codes(spark: SparkSession, features: DataFrame) -> DataFrame:
+    """Category codes of ``features`` as a written table, so that joins know its size."""
+    return io.write_and_reload(spark, MD.label_codes(features), f"{output_root(spark)}/category-codes/{uuid.uuid4().hex}")
+
+
 def train_candidates(
     spark: SparkSession,
     features: DataFrame,
     cfg: C.RetentionConfig = C.DEFAULT,
     models=(C.MODEL_TREE, C.MODEL_BOOSTED),
 ):
-    """Split, weigh and fit the candidates; returns split, weights, vocab and fitted pipelines."""
-    codes = MD.label_codes(features)
-    vocab = MD.vocabularies(codes)
+    """Split, weigh and fit the candidates; returns split, weights and fitted models."""
     split = SP.stratified_split(features, cfg=cfg)
     split = split.checkpoint(eager=True)
     weights = SP.class_weights(split)
     wrows = weights.collect()
     by_model = {m: {int(r["label"]): float(r["weight"]) for r in wrows if r["model"] == m} for m in models}
     train = features.join(split.where(~F.col("is_test")).select("customer_id"), "customer_id", "left_semi")
-    fitted = MD.fit_pipelines(train, features, vocab, by_model, cfg)
-    return split, weights, vocab, fitted
+    fitted = MD.fit_models(train, features, stored_codes(spark, features), by_model, cfg)
+    return split, weights, fitted
 
 
 def held_out_scores(features: DataFrame, split: DataFrame, fitted: dict) -> DataFrame:
@@ -89,7 +93,7 @@ def train_and_score(
     cfg: C.RetentionConfig = C.DEFAULT,
 ) -> TrainingResult:
     """Train the candidates, select one, score every customer and optionally write outputs."""
-    split, weights, vocab, fitted = train_candidates(spark, features, cfg)
+    split, weights, fitted = train_candidates(spark, features, cfg)
     test_scores = held_out_scores(features, split, fitted).checkpoint(eager=True)
     metrics = EV.model_metrics(test_scores, "churned", "churn_probability", "model")
     metrics = EV.with_winner_flag(metrics).checkpoint(eager=True)
@@ -113,20 +117,20 @@ def write_training_outputs(spark: SparkSession, r: TrainingResult, out_dir: str)
     winner_rows = r.test_scores.where(F.col("model") == r.winner)
     io.write_table(EV.confusion_matrix(winner_rows, "churned", "predicted"), f"{out_dir}/confusion_matrix")
     io.write_table(EV.roc_curve(r.test_scores, "churned", "churn_probability", "model"), f"{out_dir}/roc_curve")
-    r.model.write().overwrite().save(f"{out_dir}/churn_model")
+    r.model.save(f"{out_dir}/churn_model")
     meta = spark.createDataFrame(
         [(r.winner, list(C.FEATURES))], "winner string, feature_columns array<string>"
     )
     meta.coalesce(1).write.mode("overwrite").json(f"{out_dir}/churn_model_info")
 
 
-def load_model(out_dir: str) -> PipelineModel:
-    return PipelineModel.load(f"{out_dir}/churn_model")
+def load_model(spark: SparkSession, out_dir: str) -> MD.ChurnModel:
+    return MD.ChurnModel.load(spark, f"{out_dir}/churn_model")
 
 
 def score_with_saved_model(
     features: DataFrame, out_dir: str, cfg: C.RetentionConfig = C.DEFAULT
 ) -> DataFrame:
     """Score current customers with the saved winning pipeline (no retraining)."""
-    model = load_model(out_dir)
+    model = load_model(features.sparkSession, out_dir)
     return MT.with_actions(MD.with_probability(model, features, digits=4), cfg).select("customer_id", "churn_probability", "risk_tier", "recommended_action")

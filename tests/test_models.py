@@ -12,7 +12,6 @@ import random
 import tempfile
 
 import pytest
-from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from churnlens import config as C
@@ -62,9 +61,9 @@ def planted(spark):
 
 @pytest.mark.parametrize("model_name", [C.MODEL_TREE, C.MODEL_BOOSTED])
 def test_planted_signal(spark, planted, model_name):
-    vocab = MD.vocabularies(MD.label_codes(planted))
+    codes = MD.label_codes(planted)
     weights = {0: 1.0, 1: 1.0}
-    model = MD.fit_pipelines(planted, planted, vocab, {model_name: weights}, CFG)[model_name]
+    model = MD.fit_models(planted, planted, codes, {model_name: weights}, CFG)[model_name]
     scored = MD.with_probability(model, planted)
     p = [r.churn_probability for r in scored.collect()]
     assert all(0.0 <= x <= 1.0 for x in p)
@@ -76,8 +75,8 @@ def test_planted_signal(spark, planted, model_name):
     assert all(f not in C.FEATURES for f in ("recency_days", "R_score", "RFM_total"))
 
     path = tempfile.mkdtemp(prefix="run-model-") + "/m"
-    model.write().overwrite().save(path)
-    again = MD.with_probability(PipelineModel.load(path), planted)
+    model.save(path)
+    again = MD.with_probability(MD.ChurnModel.load(spark, path), planted)
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, scored.collect()))
 
     unseen = planted.limit(5).withColumn("region", F.lit("Atlantis"))
@@ -90,3 +89,15 @@ def test_codes_in_code_point_order(spark, planted):
     assert codes[("gender", "nan")] == 3
     matrix = MD.feature_matrix(planted.select(*FT.PROFILE_COLUMNS[:1], *[c for c in planted.columns if c != "customer_id"]), MD.label_codes(planted))
     assert matrix.columns == MD.FEATURE_MATRIX_COLUMNS
+
+
+def test_many_values_are_coded_without_a_driver_side_list(spark, planted):
+    many = planted.withColumn("region", F.concat(F.lit("r"), F.col("customer_id")))
+    codes = MD.label_codes(many)
+    regions = [r["value"] for r in codes.where("column_name = 'region'").orderBy("code").collect()]
+    assert regions == sorted(f"r{r[0]}" for r in planted.select("customer_id").collect())
+    coded = MD.with_codes(many.withColumn("gender", F.lit("unknown")), codes)
+    assert coded.where("region_enc is null").count() == 0 and coded.count() == 1200
+    assert {r[0] for r in coded.select("gender_enc").collect()} == {4}  # one above the codes of four known values
+    nothing = MD.with_codes(planted, MD.label_codes(planted.limit(0)))
+    assert {tuple(r) for r in nothing.select("gender_enc", "region_enc").collect()} == {(0, 0)}

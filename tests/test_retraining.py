@@ -63,7 +63,7 @@ def test_stopped_refresh_leaves_the_published_model(spark, data_root, tmp_path,
     with pytest.raises(ZeroDivisionError):
         RT.refresh_model(spark, folder, registry, dt.date(2025, 12, 31), CFG)
     assert pipeline.published_run(spark, registry) == published
-    assert RT.TR.load_model(published).stages
+    assert RT.TR.load_model(spark, published).pipeline.stages
 
 
 def test_alerts_name_customers_who_became_high_risk(spark, data_root):
