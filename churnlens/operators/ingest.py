@@ -4,8 +4,8 @@ defect report.
 * purchases: one row per ``transaction_id`` (re-deliveries and repeats
   collapse, with the first load time and the delivery count kept); guest rows
   go to a quarantine. The clean table is partitioned by purchase month and
-  written with dynamic partition overwrite, so a rerun over the same input
-  replaces the same partitions and nothing else.
+  published by partition, so a rerun over the same input replaces the same
+  partitions and nothing else.
 * customer profiles: an upsert keyed by ``customer_id`` where the newest
   ``updated_at`` wins; a version log makes replays and reordered batches
   harmless.

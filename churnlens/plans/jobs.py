@@ -27,7 +27,7 @@ from ..operators import ingest as IN
 from ..operators import models as MD
 from ..operators import names as NM
 from ..operators import reports as RP
-from ..operators import ranking, revenue, rfm, rhythm
+from ..operators import ranking, revenue, rfm, rhythm, spending
 from ..operators import sampling as SP
 from . import pipeline
 from . import training as TR
@@ -241,6 +241,13 @@ def overdue_customers(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig
     return rhythm.overdue_customers(valid, io.read_profiles(spark, data_dir), cfg)
 
 
+def spend_forecast(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
+    """What every customer will spend in the next 90 days, and how the last such forecast did."""
+    valid = rfm.valid_purchases(io.read_purchases(spark, data_dir))
+    forecast = spending.spend_forecast(valid, io.read_profiles(spark, data_dir), cfg)
+    return tables.publish(forecast, home(spark, data_dir), "spend_forecast")
+
+
 def regional_revenue_by_month(spark: SparkSession, data_dir: str, cfg: C.RetentionConfig = C.DEFAULT) -> DataFrame:
     """Monthly revenue by the region and channel that customers had when they bought."""
     valid = rfm.valid_purchases(io.read_purchases(spark, data_dir))

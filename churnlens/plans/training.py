@@ -121,7 +121,7 @@ def write_training_outputs(spark: SparkSession, r: TrainingResult, out_dir: str)
     meta = spark.createDataFrame(
         [(r.winner, list(C.FEATURES))], "winner string, feature_columns array<string>"
     )
-    meta.coalesce(1).write.mode("overwrite").json(f"{out_dir}/churn_model_info")
+    meta.coalesce(1).write.json(f"{out_dir}/churn_model_info")
 
 
 def load_model(spark: SparkSession, out_dir: str) -> MD.ChurnModel:

@@ -109,7 +109,7 @@ _FORMS = {
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a headed CSV table, replacing earlier output.
+    """Write a headed CSV table to a new folder.
 
     ``single_file`` coalesces to one task and is meant for small summaries
     only; large tables are written as one part file per partition. A null in a table of
@@ -117,7 +117,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     """
     if single_file:
         df = df.coalesce(1)
-    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    df.write.options(**CSV_OPTIONS).csv(path)
 
 
 def csv_header(spark: SparkSession, path: str) -> list[str]:
@@ -172,17 +172,11 @@ def differing_rows(left: DataFrame, right: DataFrame) -> DataFrame:
 # Parquet tables --------------------------------------------------------------
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, dynamic: bool = False) -> None:
-    """Write a Parquet table replacing earlier output.
-
-    With ``dynamic`` only the partitions present in ``df`` are replaced, so a
-    rerun over the same input rewrites the same partitions and nothing else.
-    """
-    writer = df.write.mode("overwrite")
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write a Parquet table to a new folder; one that exists is an error, never replaced."""
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
 
 
@@ -209,7 +203,7 @@ def metrics_document(metrics: DataFrame, key_col: str = "model") -> DataFrame:
 
 def write_metrics_json(metrics: DataFrame, path: str, key_col: str = "model") -> None:
     """Write one JSON document ``{model: {metric: value}}`` (one small file)."""
-    metrics_document(metrics, key_col).coalesce(1).write.mode("overwrite").json(path)
+    metrics_document(metrics, key_col).coalesce(1).write.json(path)
 
 
 def read_metrics_json(spark: SparkSession, path: str) -> dict:
