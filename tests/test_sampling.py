@@ -39,3 +39,10 @@ def test_class_weights(spark):
     assert w[("decision_tree", 1)] == (30, 100 / 60)
     assert w[("boosted_trees", 0)] == (70, 1.0)
     assert w[("boosted_trees", 1)] == (30, 70 / 30)
+
+
+def test_learners_get_few_partitions(spark):
+    assert [SP.training_partitions(n, 12) for n in (0, 100, 50_000, 400_000, 12_000_000, 23_000_000)] == [1, 1, 3, 12, 12, 24]
+    rows = spark.range(100).withColumnRenamed("id", "customer_id")
+    few = SP.in_training_order(rows).rdd.glom().collect()  # the session's shuffles have 4 partitions
+    assert [[r.customer_id for r in part] for part in few] == [list(range(100))]
