@@ -68,3 +68,11 @@ def test_plan_broadcasts_offsets_and_has_no_python(spark):
     # Rows meet the per-partition offsets in a broadcast join; no Python runs.
     assert "BroadcastHashJoin" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_few_groups_do_not_move_the_rows_again(spark):
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS part_of")
+    ranked = ranking.with_positions(rows, ["id"], ["part_of"])
+    assert {(r.id, r.position) for r in ranked.collect()} == {(i, i // 3 + 1) for i in range(1000)}
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
