@@ -67,21 +67,27 @@ def monthly_segment_history(
             F.max("transaction_date").alias("_last"),
         )
     )
-    # One row per customer and month end from its first purchase month on;
-    # a customer has at most (number of snapshots) rows.
-    first = monthly.groupBy("customer_id").agg(F.min("_k").alias("_k0"))
-    grid = first.select("customer_id", F.explode(F.sequence(F.col("_k0"), F.lit(k_last))).alias("_k"))
-    filled = grid.join(monthly, ["customer_id", "_k"], "left")
-    w = Window.partitionBy("customer_id").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    money = F.coalesce(F.sum("_amt").over(w), F.lit(0).cast("decimal(28,2)"))
+    # The totals after a month with purchases hold at every month end until the next such
+    # month, so a customer has at most (number of snapshots) rows.
+    by_month = Window.partitionBy("customer_id").orderBy("_k")
+    w = by_month.rowsBetween(Window.unboundedPreceding, 0)
+    totals = monthly.select(
+        "customer_id",
+        "_k",
+        F.coalesce(F.lead("_k").over(by_month) - 1, F.lit(k_last)).alias("_until"),
+        F.max("_last").over(w).alias("_last"),
+        F.sum("_cnt").over(w).cast("long").alias("frequency"),
+        F.coalesce(F.sum("_amt").over(w), F.lit(0).cast("decimal(28,2)")).alias("_money_exact"),
+    )
+    filled = totals.withColumn("_k", F.explode(F.sequence("_k", "_until")))
     snap = F.last_day(F.add_months(start, F.col("_k").cast("int")))
     metrics = filled.select(
         snap.alias("snapshot_date"),
         "customer_id",
-        X.days_between(F.max("_last").over(w), snap).alias("recency_days"),
-        F.sum(F.coalesce(F.col("_cnt"), F.lit(0))).over(w).cast("long").alias("frequency"),
-        money.cast("double").alias("monetary"),
-        money.alias("_money_exact"),
+        X.days_between("_last", snap).alias("recency_days"),
+        "frequency",
+        F.col("_money_exact").cast("double").alias("monetary"),
+        "_money_exact",
     )
     if snapshots is not None:
         metrics = metrics.where(F.col("snapshot_date").isin(snapshots))
