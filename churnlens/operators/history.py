@@ -114,8 +114,8 @@ def churn_rate_by_month_end(
 ) -> DataFrame:
     """Churned customers at each month end, by what was known on that day.
 
-    A customer has at most one row per month end: its purchases are reduced to the
-    last one per month, and a running maximum carries that forward.
+    A customer's purchases are reduced to the last one per month, and meet its profile as one
+    row. Only then does it get a row per month end, which is counted without being moved.
     """
     spark = valid.sparkSession
     months = month_ends(first_month, cfg.snapshot_date)
@@ -129,19 +129,15 @@ def churn_rate_by_month_end(
     first_end, last_end = F.last_day(X.date_lit(first_month)), F.last_day(X.date_lit(cfg.snapshot_date))
     last = last.withColumn("snapshot_date", F.greatest("snapshot_date", first_end))
     last = last.groupBy("customer_id", "snapshot_date").agg(F.max("last").alias("last"))
+    bought = last.groupBy("customer_id").agg(F.collect_list("last").alias("bought"))  # one date per month
     known = profiles.select("customer_id", "signup_date").where(F.col("signup_date") <= last_end)
     steps = F.sequence(F.greatest(F.trunc("signup_date", "month"), X.date_lit(first_month)), last_end, F.expr("interval 1 month"))
-    grid = known.select("customer_id", "signup_date", F.explode(steps).alias("month")).select(
-        "customer_id", "signup_date", F.last_day("month").alias("snapshot_date")
-    )
-    # Purchases before the signup month still count from the first month end on.
-    entry = F.greatest(F.last_day("signup_date"), first_end)
-    moved = last.join(known, "customer_id").select("customer_id", F.greatest("snapshot_date", entry).alias("snapshot_date"), "last")
-    moved = moved.groupBy("customer_id", "snapshot_date").agg(F.max("last").alias("last"))
-    so_far = Window.partitionBy("customer_id").orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, 0)
+    grid = known.join(bought, "customer_id", "left").withColumn("month", F.explode(steps))
+    grid = grid.withColumn("snapshot_date", F.last_day("month"))
+    so_far = F.array_max(F.filter("bought", lambda day: day <= F.col("snapshot_date")))
     tenure = F.datediff("snapshot_date", "signup_date")
-    recency = F.coalesce(F.datediff("snapshot_date", F.max("last").over(so_far)), tenure)
-    states = grid.join(moved, ["customer_id", "snapshot_date"], "left").select(
+    recency = F.coalesce(F.datediff("snapshot_date", so_far), tenure)
+    states = grid.select(
         "snapshot_date", ((recency > cfg.churn_window_days) & (tenure > cfg.churn_window_days)).alias("churned")
     )
     counts = states.groupBy("snapshot_date").agg(

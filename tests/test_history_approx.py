@@ -10,6 +10,7 @@ from churnlens import config as C
 from churnlens.operators import approx as AP
 from churnlens.operators import history as HS
 from churnlens.operators import rfm
+from churnlens.plans import jobs
 from churnlens.sources import io
 
 
@@ -46,3 +47,11 @@ def test_approx_scores_within_bound(spark, data_root):
             moved += a[s] != e[s]
     # Only customers within 0.001 n ranks of an edge may move: 4 edges, 2 scores.
     assert moved <= 2 * 4 * 2 * max(1, int(0.001 * n))
+
+
+def test_month_ends_of_a_customer_are_not_shuffled(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    plan = jobs.churn_rate_by_month_end(spark, folder)._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    months = next(i for i, line in enumerate(plan) if "Generate explode" in line)
+    assert sum("Join" in line for line in plan[:months]) == 1  # that of the 24 counts with the month ends
+    assert not any("Window" in line for line in plan)
