@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from .. import config as C
 from ..functions import expressions as X
+from ..session import shuffle_partitions
 from . import features as FT
 
 CLEAN_PURCHASE_COLUMNS = [
@@ -111,6 +112,12 @@ def _stack(table: str, row: DataFrame, checks: list[str]) -> DataFrame:
     return row.selectExpr(f"'{table}' AS table_name", f"stack({len(checks)}, {args}) AS (check, bad_rows)")
 
 
+def _spread(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` by ``key`` in all shuffle partitions. Ids compress so well that Spark would
+    otherwise merge partitions until a task holds far more rows than its memory suits."""
+    return rows.repartition(shuffle_partitions(rows.sparkSession), key)
+
+
 def quality_report(
     purchases: DataFrame,
     profiles: DataFrame,
@@ -119,24 +126,28 @@ def quality_report(
 ) -> DataFrame:
     """One row per (table_name, check) with the number of bad raw rows.
 
-    Each table is scanned once into a one-row aggregate; checks that need the
-    profiles (unknown customers, purchases before signup) join on
-    ``customer_id``, where adaptive execution splits the reseller account's
-    skewed partition.
+    Each table becomes a one-row aggregate. For the checks that need the profiles
+    (unknown customers, purchases before signup), purchases are first counted by
+    customer and day, so that an account with very many of them joins as few rows.
     """
     snap = X.date_lit(cfg.snapshot_date)
     signup = profiles.groupBy("customer_id").agg(F.min("signup_date").alias("_signup"))
-    p = purchases.join(signup, "customer_id", "left")
-    purchase_row = p.agg(
+    days = purchases.where(F.col("customer_id").isNotNull()).groupBy("customer_id", "transaction_date")
+    matched = _spread(days.agg(F.count(F.lit(1)).alias("_rows")), "customer_id").join(signup, "customer_id", "left")
+    matched_row = matched.agg(
+        F.sum(F.when(F.col("_signup").isNull(), F.col("_rows"))).alias("unknown_customer"),
+        F.sum(F.when(F.col("transaction_date") < F.col("_signup"), F.col("_rows"))).alias("before_signup"),
+    )
+    purchase_row = purchases.agg(
         F.count_if(F.col("customer_id").isNull()).alias("guest"),
-        (F.count(F.lit(1)) - F.count_distinct("transaction_id")).alias("repeated"),
-        F.count_if(F.col("customer_id").isNotNull() & F.col("_signup").isNull()).alias("unknown_customer"),
         F.count_if(F.col("amount").isNull()).alias("null_amount"),
         F.count_if(F.col("amount") < 0).alias("negative_amount"),
         F.count_if(F.col("transaction_date") > snap).alias("future_dated"),
-        F.count_if(F.col("transaction_date") < F.col("_signup")).alias("before_signup"),
         F.count_if(X.at_or_after_utc_midnight("ingested_at", "transaction_date", 2)).alias("late"),
     )
+    deliveries = _spread(purchases.select("transaction_id"), "transaction_id").groupBy("transaction_id").count()
+    repeated_row = deliveries.agg((F.sum("count") - F.count("transaction_id")).alias("repeated"))
+    purchase_row = purchase_row.crossJoin(matched_row).crossJoin(repeated_row)
     lo, hi = C.VALID_AGE
     odd_text = ~(
         _text_ok("gender", C.KNOWN_GENDERS)
@@ -157,13 +168,14 @@ def quality_report(
         F.sum("_bad_age").alias("bad_age"),
         F.sum("_odd_text").alias("odd_text"),
     )
-    known = signup.select("customer_id", F.lit(True).alias("_known"))
-    per_customer = engagement.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_rows"))
-    both = per_customer.join(known, "customer_id", "full_outer")
+    fed = engagement.select("customer_id", F.lit(1).alias("_row"), F.lit(False).alias("_known"))
+    seen = profiles.select("customer_id", F.lit(0).alias("_row"), F.lit(True).alias("_known"))
+    both = _spread(fed.union(seen), "customer_id").groupBy("customer_id")
+    both = both.agg(F.sum("_row").alias("_rows"), F.max("_known").alias("_known"))
     engagement_row = both.agg(
-        F.sum(F.col("_rows") - 1).alias("repeated"),
-        F.coalesce(F.sum(F.when(F.col("_known").isNull(), F.col("_rows"))), F.lit(0)).alias("unknown_customer"),
-        F.count_if(F.col("_known") & F.col("_rows").isNull()).alias("missing"),
+        F.sum(F.when(F.col("_rows") > 0, F.col("_rows") - 1)).alias("repeated"),
+        F.sum(F.when(~F.col("_known"), F.col("_rows"))).alias("unknown_customer"),
+        F.count_if(F.col("_rows") == 0).alias("missing"),
     )
     return (
         _stack(

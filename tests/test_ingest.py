@@ -8,6 +8,7 @@ from decimal import Decimal
 
 from churnlens.operators import ingest as IN
 from churnlens.operators import rfm
+from churnlens.plans import jobs
 from churnlens.sources import io, schemas
 from churnlens.streaming import purchases as ST
 
@@ -93,3 +94,9 @@ def test_csv_round_trip_keeps_text_and_nulls(spark):
     io.write_csv(df, path)
     back = io.read_csv(spark, path, schemas.MART)
     assert sorted(map(tuple, back.collect()), key=lambda t: t[0]) == sorted(map(tuple, df.collect()), key=lambda t: t[0])
+
+
+def test_quality_report_counts_purchases_before_joining_them(spark, data_root):
+    plan = jobs.input_quality_report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    join = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line)
+    assert "RepartitionByExpression" in plan[join + 1] and "Aggregate" in plan[join + 2]
