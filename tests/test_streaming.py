@@ -31,7 +31,7 @@ def _split_loads(spark, data_root, folder):
 
 def _deliver(paths, i, inbox):
     src = [f for f in __import__("os").listdir(paths[i]) if f.endswith(".parquet")][0]
-    shutil.copy(f"{paths[i]}/{src}", f"{inbox}/purchases-{i}.parquet")
+    shutil.copyfile(f"{paths[i]}/{src}", f"{inbox}/purchases-{i}.parquet")
 
 
 def test_streams_survive_restart(spark, data_root):
@@ -64,13 +64,13 @@ def test_tables_may_be_folders_of_part_files(spark, data_root, tmp_path):
 
 
 def test_a_new_export_replaces_the_old_one(spark, data_root, tmp_path):
-    shutil.copy(f"{data_root}/odd/purchases.parquet", f"{tmp_path}/purchases.parquet")
+    shutil.copyfile(f"{data_root}/odd/purchases.parquet", f"{tmp_path}/purchases.parquet")
     ST.purchase_ingest_job(spark, str(tmp_path))
     # More files continue the same tables; a replaced one starts them anew.
-    shutil.copy(f"{data_root}/sf0.001/purchases.parquet", f"{tmp_path}/purchases-2.parquet")
+    shutil.copyfile(f"{data_root}/sf0.001/purchases.parquet", f"{tmp_path}/purchases-2.parquet")
     both = ST.purchase_ingest_job(spark, str(tmp_path))
     raw = spark.read.parquet(f"{data_root}/odd/purchases.parquet", f"{data_root}/sf0.001/purchases.parquet")
     assert both.selectExpr("sum(deliveries)").first()[0] == raw.where("customer_id is not null").count()
-    shutil.copy(f"{data_root}/sf0.001/purchases.parquet", f"{tmp_path}/purchases.parquet")
+    shutil.copyfile(f"{data_root}/sf0.001/purchases.parquet", f"{tmp_path}/purchases.parquet")
     (tmp_path / "purchases-2.parquet").unlink()
     assert_same(ST.purchase_ingest_job(spark, str(tmp_path)), duck(f"{data_root}/sf0.001"), IN.PURCHASES_INGEST_SQL)
