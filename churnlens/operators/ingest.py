@@ -22,6 +22,7 @@ from .. import config as C
 from ..functions import expressions as X
 from ..session import shuffle_partitions
 from . import features as FT
+from . import rfm
 
 CLEAN_PURCHASE_COLUMNS = [
     "transaction_id",
@@ -45,7 +46,7 @@ def clean_purchases(purchases: DataFrame) -> DataFrame:
     spreads evenly. Also works on a stream.
     """
     return (
-        purchases.where(F.col("customer_id").isNotNull())
+        rfm.by_transaction(purchases)
         .groupBy("transaction_id")
         .agg(
             *[X.earliest_known(c) for c in PURCHASE_VALUES],

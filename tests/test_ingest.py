@@ -100,3 +100,11 @@ def test_quality_report_counts_purchases_before_joining_them(spark, data_root):
     plan = jobs.input_quality_report(spark, f"{data_root}/sf0.001")._jdf.queryExecution().optimizedPlan().toString().splitlines()
     join = next(i for i, line in enumerate(plan) if "Join LeftOuter" in line)
     assert "RepartitionByExpression" in plan[join + 1] and "Aggregate" in plan[join + 2]
+
+
+def test_purchases_are_moved_as_they_are(spark):
+    """Sums per partition would be wider than the rows, and about as many."""
+    raw = spark.createDataFrame([], schemas.PURCHASES)
+    for merged in (IN.clean_purchases(raw), rfm.valid_purchases(raw)):
+        plan = merged._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.index("RepartitionByExpression [transaction_id") > plan.rindex("Aggregate [transaction_id")
