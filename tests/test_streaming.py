@@ -74,3 +74,11 @@ def test_a_new_export_replaces_the_old_one(spark, data_root, tmp_path):
     shutil.copyfile(f"{data_root}/sf0.001/purchases.parquet", f"{tmp_path}/purchases.parquet")
     (tmp_path / "purchases-2.parquet").unlink()
     assert_same(ST.purchase_ingest_job(spark, str(tmp_path)), duck(f"{data_root}/sf0.001"), IN.PURCHASES_INGEST_SQL)
+
+
+def test_metrics_stream_keeps_only_what_it_needs(spark, data_root, tmp_path, monkeypatch):
+    seen = []
+    monkeypatch.setattr(ST, "_metrics_batch", lambda out: lambda batch, batch_id: seen.append((batch.columns, batch.count() > 0)))
+    source = ST.purchase_stream(spark, f"{data_root}/sf0.001")
+    ST._run(ST.start_rfm_metrics(spark, source, f"{tmp_path}/out", f"{tmp_path}/checkpoint"))
+    assert seen == [(["transaction_id", "customer_id", "transaction_date", "amount"], True)]
