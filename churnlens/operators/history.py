@@ -86,7 +86,6 @@ def monthly_segment_history(
         "customer_id",
         X.days_between("_last", snap).alias("recency_days"),
         "frequency",
-        F.col("_money_exact").cast("double").alias("monetary"),
         "_money_exact",
     )
     if snapshots is not None:
@@ -95,6 +94,7 @@ def monthly_segment_history(
     scored = rfm.frequency_monetary_scores(rfm.recency_scores(metrics, ["snapshot_date"]), ["snapshot_date"])
     scored = scored.withColumn("RFM_total", (F.col("R_score") + F.col("F_score") + F.col("M_score")).cast("int"))
     scored = scored.withColumn("segment", X.segment_expr(rules=cfg.segment_rules))
+    scored = scored.withColumn("monetary", F.col("_money_exact").cast("double"))  # after the rows were moved
     return scored.select(*HISTORY_COLUMNS)
 
 
