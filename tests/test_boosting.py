@@ -46,3 +46,18 @@ def test_samples_do_not_depend_on_the_partitions(rows):
 def test_rows_of_one_class_get_a_single_leaf(rows):
     model = boosting.fit(learner(maxIter=2), rows.where("y = 0"))
     assert {tree.numNodes for tree in model.trees} == {1} and max(scores(model, rows).values()) < 0.5
+
+
+def test_sums_are_exact_and_no_blocks_stay_behind(spark, rows):
+    settings = learner(maxIter=5, subsamplingRate=0.8)
+    kept = set(spark.sparkContext._jsc.getPersistentRDDs())
+    found = [scores(boosting.fit(settings, rows.repartition(n)), rows) for n in (1, 3, 7)]
+    assert found[0] == found[1] == found[2]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept
+
+
+def test_a_worker_that_remembers_nothing_adds_all_trees(rows, monkeypatch):
+    settings = learner(maxIter=5)
+    expected = scores(boosting.fit(settings, rows), rows)
+    monkeypatch.setattr(boosting, "remembered", lambda run: {})
+    assert scores(boosting.fit(settings, rows), rows) == expected
