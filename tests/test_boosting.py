@@ -61,3 +61,16 @@ def test_a_worker_that_remembers_nothing_adds_all_trees(rows, monkeypatch):
     expected = scores(boosting.fit(settings, rows), rows)
     monkeypatch.setattr(boosting, "remembered", lambda run: {})
     assert scores(boosting.fit(settings, rows), rows) == expected
+
+
+def test_blocks_are_sent_only_to_workers_that_do_not_know_them(spark, rows, monkeypatch):
+    settings, sums, run_job = learner(maxIter=20, subsamplingRate=0.8), boosting.level_sums, spark.sparkContext.runJob
+    passes, sent = [], []
+    monkeypatch.setattr(boosting, "level_sums", lambda *args: passes.append(1) or sums(*args))
+    monkeypatch.setattr(spark.sparkContext, "runJob", lambda rdd, f, parts: sent.append(parts) or run_job(rdd, f, parts))
+    expected = scores(boosting.fit(settings, rows), rows)
+    assert 0 < len(sent) < len(passes) / 2
+    # Very many rows are not kept by the workers: every pass sends all blocks.
+    monkeypatch.setattr(boosting, "REMEMBERED_ROWS", 0)
+    passes.clear(), sent.clear()
+    assert scores(boosting.fit(settings, rows), rows) == expected and len(sent) == len(passes)
